@@ -123,10 +123,14 @@ def utc_date_from_epoch_seconds(seconds: Column | str) -> Column:
 
 
 def utc_date_from_timestamp(ts: Column | str) -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int")
-    )
+    """Calendar date of a UTC wall-clock timestamp (``timestamp_ntz``), whatever the session zone."""
+    return F.to_date(col_of(ts))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a UTC wall-clock timestamp (``timestamp_ntz``)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, col_of(ts))
 
 
 def json_object(*columns: str) -> Column:

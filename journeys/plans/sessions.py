@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from journeys.functions.columns import session_key, utc_date_from_epoch_seconds
+from journeys.functions.columns import epoch_micros, session_key, utc_date_from_epoch_seconds
 from journeys.operators.pivot import pivot_dimensions
 from journeys.operators.sessions import filter_visitor
 from journeys.sources.tables import session_export
@@ -387,7 +387,7 @@ def with_delay_hours(sessions: DataFrame) -> DataFrame:
     return sessions.withColumns(
         {
             "session": session_key(),
-            "delay_hours": (F.unix_micros("exportTime") - end_us) / F.lit(3_600_000_000.0),
+            "delay_hours": (epoch_micros("exportTime") - end_us) / F.lit(3_600_000_000.0),
         }
     )
 

@@ -4,6 +4,10 @@ The session export is nested exactly as the web-analytics export delivers it:
 one row per exported visit row, an array of hits, and per hit an array of
 ``(index, value)`` custom dimensions. Reading with these schemas (instead of
 inferring) keeps the plan stable and lets Parquet prune nested fields.
+
+Times are stored as UTC wall-clock timestamps without a zone
+(``timestamp_ntz``); keeping that type makes every date and duration below
+independent of the session time zone.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ SESSION_EXPORT = T.StructType(
             ),
         ),
         T.StructField("hit", T.ArrayType(HIT)),
-        T.StructField("exportTime", T.TimestampType()),
+        T.StructField("exportTime", T.TimestampNTZType()),
     ]
 )
 
@@ -66,7 +70,7 @@ BACKEND_ORDERS = T.StructType(
         T.StructField("frontendOrderId", T.StringType()),
         T.StructField("status_id", T.LongType()),
         T.StructField("geopointDropoff", T.StringType()),
-        T.StructField("orderTimestamp", T.TimestampType()),
+        T.StructField("orderTimestamp", T.TimestampNTZType()),
     ]
 )
 
@@ -74,7 +78,7 @@ VISITOR_REQUESTS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
         T.StructField("fullvisitorid", T.StringType()),
-        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
     ]
 )
 
