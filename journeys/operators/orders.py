@@ -114,3 +114,12 @@ def parse_dropoff_points(orders: DataFrame) -> DataFrame:
         lat.alias("dropoff_lat"),
         valid_point(lon, lat).alias("valid"),
     )
+
+
+def avg_time_to_order(hits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Mean ``timeOnSite`` in minutes over every (session row, hit, backend row) match.
+
+    The name is historical: it averages whole visit durations, counted once
+    per matching hit and backend record, not the time until the order.
+    """
+    return hits_to_orders(hits, orders).agg((F.avg("timeOnSite") / 60.0).alias("avg_time_to_order"))

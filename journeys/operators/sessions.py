@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 from journeys.functions.columns import session_key
 
 
+def _hit_field(sessions: DataFrame, name: str, dtype: str) -> Column:
+    """``h.<name>`` of the exploded hit, or a typed NULL when the hit struct lacks the field.
+
+    Lets the operators run on narrower exports (for example one read with a
+    pruned schema) without changing their output columns.
+    """
+    hit_type = sessions.schema["hit"].dataType.elementType
+    if name in hit_type.fieldNames():
+        return F.col(f"h.{name}").alias(name)
+    return F.lit(None).cast(dtype).alias(name)
+
+
 def filter_visitor(sessions: DataFrame, visitor_id: str | Column) -> DataFrame:
     """Rows of one visitor, compared exactly as a value (never spliced into SQL).
 
@@ -39,7 +51,7 @@ def unnest_hits(sessions: DataFrame) -> DataFrame:
         "timeOnSite",
         "operatingSystem",
         F.col("h.hitNumber").alias("hitNumber"),
-        F.col("h.time").alias("time"),
+        _hit_field(sessions, "time", "bigint"),
         F.col("h.transactionId").alias("transactionId"),
     )
 
@@ -60,7 +72,7 @@ def explode_hits_keep_empty(sessions: DataFrame) -> DataFrame:
         "timeOnSite",
         "operatingSystem",
         F.col("h.hitNumber").alias("hitNumber"),
-        F.col("h.time").alias("time"),
+        _hit_field(sessions, "time", "bigint"),
         F.col("h.transactionId").alias("transactionId"),
     )
 
@@ -98,3 +110,22 @@ def unnest_dimensions(sessions: DataFrame, keep_empty: bool = False) -> DataFram
             F.col("d.value").alias("value"),
         )
     )
+
+
+def count_sessions(sessions: DataFrame) -> DataFrame:
+    """One row: the number of distinct non-NULL session keys."""
+    return sessions.agg(F.count_distinct(session_key()).alias("sessions"))
+
+
+def sessions_per_visitor(sessions: DataFrame) -> DataFrame:
+    """Distinct session keys per visitor id, ordered by the id as text (NULL first).
+
+    The distinct count expands into a partial aggregation on (visitor,
+    session) before the exchange, so a visitor with very many rows is reduced
+    on the map side.
+    """
+    return (
+        sessions.groupBy("fullvisitorid")
+        .agg(F.count_distinct(session_key()).alias("sessions"))
+        .orderBy(F.col("fullvisitorid").asc_nulls_first())
+    )

@@ -38,8 +38,7 @@ def avg_time_to_order(spark: SparkSession, folder: str) -> DataFrame:
     The name is historical: it averages whole visit durations, once per
     matching hit and backend record, not the time until the order.
     """
-    matched = ops.hits_to_orders(unnest_hits_op(session_export(spark, folder)), backend_orders(spark, folder))
-    return matched.agg((F.avg("timeOnSite") / 60.0).alias("avg_time_to_order"))
+    return ops.avg_time_to_order(unnest_hits_op(session_export(spark, folder)), backend_orders(spark, folder))
 
 
 AVG_TIME_TO_ORDER_SQL = """

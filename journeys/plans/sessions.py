@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from journeys.functions.columns import epoch_micros, session_key, utc_date_from_epoch_seconds
 from journeys.operators.pivot import pivot_dimensions
+from journeys.operators import sessions as ops
 from journeys.operators.sessions import filter_visitor
 from journeys.sources.tables import session_export
 
@@ -26,8 +27,7 @@ SESSION_DATE_SQL = "(DATE '1970-01-01' + CAST(floor(visitStartTime / 86400) AS I
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct sessions; midnight splits and repeated rows count once."""
-    sessions = session_export(spark, folder)
-    return sessions.agg(F.count_distinct(session_key()).alias("sessions"))
+    return ops.count_sessions(session_export(spark, folder))
 
 
 SESSION_COUNT_SQL = f"""
@@ -37,12 +37,7 @@ SELECT CAST(count(DISTINCT {SESSION_KEY_SQL}) AS BIGINT) AS sessions FROM sessio
 
 def sessions_per_visitor(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sessions per visitor, ordered by visitor id as text (NULL first)."""
-    sessions = session_export(spark, folder)
-    return (
-        sessions.groupBy("fullvisitorid")
-        .agg(F.count_distinct(session_key()).alias("sessions"))
-        .orderBy(F.col("fullvisitorid").asc_nulls_first())
-    )
+    return ops.sessions_per_visitor(session_export(spark, folder))
 
 
 SESSIONS_PER_VISITOR_SQL = f"""
