@@ -33,11 +33,13 @@ def session_key(visitor: Column | str = "fullvisitorid", start: Column | str = "
     return F.concat(col_of(visitor), col_of(start).cast("string"))
 
 
+# The same characters as a plain set, for trimming without a regex.
+WHITESPACE_CHARS = " \t\n\r\f\x0b"
+
+
 def strip_whitespace(text: Column | str) -> Column:
-    """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(
-        col_of(text), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""
-    )
+    """Remove leading and trailing ASCII white space (``btrim``, cheaper than a regex)."""
+    return F.btrim(col_of(text), F.lit(WHITESPACE_CHARS))
 
 
 def parse_number(text: Column | str) -> Column:

@@ -19,26 +19,27 @@ def left_join_orders(
     orders: DataFrame,
     left_key: str = "transactionId",
     order_columns: tuple[str, ...] = ("backendOrderId", "status_id", "geopointDropoff"),
+    spread_key: str = "session",
 ) -> DataFrame:
     """Left outer join of ``left`` to backend rows with ``frontendOrderId = left_key``.
 
-    Rows whose key is NULL can never match, and most sessions place no order,
-    so in a plain shuffled join all of them would hash to one reducer. They
-    are routed around the join instead and unioned back with NULL order
-    fields; only rows that can match are shuffled. Spark reuses the exchange
-    that produced ``left`` for both branches.
+    Most sessions place no order, so their key is NULL; in a shuffled join
+    all of them would hash to one reducer. Each NULL key is therefore replaced
+    in the join key by a stand-in unique to its row (a NUL character followed
+    by ``spread_key``), which spreads them evenly. The join condition also
+    requires the real key to be non-NULL, so a stand-in can never match and
+    the result is exactly the plain left join. Spark still chooses between a
+    size-checked broadcast and a sort-merge join.
     """
     right = orders.where(F.col("frontendOrderId").isNotNull()).select(
         "frontendOrderId", *order_columns
     )
-    keyed = left.where(F.col(left_key).isNotNull())
-    matched = keyed.join(right, keyed[left_key] == right["frontendOrderId"], "left")
-    unkeyed = left.where(F.col(left_key).isNull()).select(
-        "*",
-        F.lit(None).cast("string").alias("frontendOrderId"),
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in order_columns],
+    probe = left.withColumn(
+        "_join_key",
+        F.coalesce(F.col(left_key), F.concat(F.lit("\u0000"), F.col(spread_key).cast("string"))),
     )
-    return matched.unionByName(unkeyed)
+    condition = (probe["_join_key"] == right["frontendOrderId"]) & probe[left_key].isNotNull()
+    return probe.join(right, condition, "left").drop("_join_key")
 
 
 def hits_to_orders(hits: DataFrame, orders: DataFrame) -> DataFrame:
