@@ -597,3 +597,30 @@ SELECT coalesce(w.session, l.session) AS session, coalesce(w.fullvisitorid, l.fu
 FROM w FULL OUTER JOIN l ON w.session = l.session
 WHERE w.session IS NULL OR l.session IS NULL OR w.placed <> l.placed OR w.changed <> l.changed
 """
+
+LOCATION_CHANGE_BY_STAGE_SQL = f"""{WAREHOUSE_CTES_SQL},{_DROPOFF_SQL},
+browse AS (
+  SELECT session,
+         arg_min(struct_pack(lon := start_lon, lat := start_lat), coalesce(hitNumber, 9223372036854775807)) AS f,
+         arg_max(struct_pack(lon := start_lon, lat := start_lat), coalesce(hitNumber, 9223372036854775807)) AS l
+  FROM funnel WHERE start_lon IS NOT NULL GROUP BY session),
+delivered AS (
+  SELECT frontendOrderId, arg_min(struct_pack(x := x, y := y), backendOrderId) AS d
+  FROM dp WHERE status_id = 24 AND frontendOrderId IS NOT NULL
+    AND x IS NOT NULL AND y IS NOT NULL AND abs(y) <= 90 AND abs(x) <= 180
+  GROUP BY frontendOrderId),
+per_session AS (
+  SELECT r.application_type,
+         {_haversine_sql('b.f.lon', 'b.f.lat', 'b.l.lon', 'b.l.lat')} AS browse_km,
+         r.distance_km AS checkout_km,
+         {_haversine_sql('r.end_lon', 'r.end_lat', 'dl.d.x', 'dl.d.y')} AS delivery_km
+  FROM srollup r LEFT JOIN browse b ON b.session = r.session
+  LEFT JOIN delivered dl ON dl.frontendOrderId = r.transactionId),
+stages AS (
+  SELECT application_type, 'browsing' AS stage, browse_km AS km FROM per_session
+  UNION ALL SELECT application_type, 'checkout', checkout_km FROM per_session
+  UNION ALL SELECT application_type, 'delivery', delivery_km FROM per_session)
+SELECT application_type, stage, CAST(count(km) AS BIGINT) AS measured,
+       CAST(count(*) FILTER (WHERE km > 2) AS BIGINT) AS moved, avg(km) AS mean_km, max(km) AS max_km
+FROM stages GROUP BY 1, 2
+"""
