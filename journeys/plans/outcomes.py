@@ -24,6 +24,7 @@ from journeys.operators.orders import left_join_orders
 from journeys.operators.pivot import pivot_hits
 from journeys.operators.sessions import filter_visitor
 from journeys.profiles import LOOKUP, WAREHOUSE
+from journeys.sources.sinks import write_json_lines, write_table
 from journeys.sources.tables import (
     backend_orders,
     order_status_codes,
@@ -115,6 +116,37 @@ def outcome_json_rows(spark: SparkSession, folder: str) -> DataFrame:
     return oc.outcome_json_rows(session_outcomes_warehouse(spark, folder))
 
 
+def write_session_outcomes(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the warehouse outcome rows as a Parquet table (inputs read with declared schemas)."""
+    write_table(session_outcomes_warehouse(spark, folder), path)
+
+
+def write_outcome_json_rows(spark: SparkSession, folder: str, path: str) -> None:
+    """Write one JSON object per line, one line per warehouse outcome row, into the folder ``path``."""
+    write_json_lines(outcome_json_rows(spark, folder), path, text_column="json")
+
+
+def write_visitor_outcomes_json(spark: SparkSession, folder: str, path: str, files: int | None = None) -> None:
+    """Write the per-visitor JSON table laid out for lookups by visitor id.
+
+    Rows are range-partitioned and sorted by ``fullvisitorid``, so each file
+    (and each row group) covers one narrow id range and a lookup's pushed
+    filter skips all others by their min/max statistics.
+    """
+    table = visitor_outcomes_json(spark, folder)
+    if files:
+        table = table.repartitionByRange(files, "fullvisitorid")
+    else:
+        table = table.repartitionByRange("fullvisitorid")
+    write_table(table.sortWithinPartitions("fullvisitorid"), path)
+
+
+def lookup_visitor_json(spark: SparkSession, path: str, visitor_id: str) -> str:
+    """Serve one visitor from a table written by :func:`write_visitor_outcomes_json` (``[]`` if absent)."""
+    rows = spark.read.parquet(path).where(F.col("fullvisitorid") == F.lit(visitor_id)).select("json").collect()
+    return rows[0]["json"] if rows else "[]"
+
+
 def _sessions_delivered(spark: SparkSession, folder: str):
     """Warehouse rollup with one ``delivered`` flag per session (any matching delivered row)."""
     rows = oc.outcome_rows(

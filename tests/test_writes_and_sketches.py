@@ -151,3 +151,18 @@ def test_outcome_scan_reads_only_needed_columns(spark, odd):
         read_schema = line.split("ReadSchema:")[1]
         for unused in ("device", "geoNetwork", "exportTime", "visitNumber", "timeOnSite"):
             assert unused not in read_schema
+
+
+def test_outcome_table_and_visitor_lookup_table(spark, odd, scratch_dir):
+    out = tempfile.mkdtemp(prefix="outcomes-", dir=scratch_dir)
+    outcomes.write_session_outcomes(spark, odd, f"{out}/outcomes")
+    assert spark.read.parquet(f"{out}/outcomes").count() == outcomes.session_outcomes_warehouse(spark, odd).count()
+    outcomes.write_visitor_outcomes_json(spark, odd, f"{out}/by_visitor", files=4)
+    table = outcomes.visitor_outcomes_json(spark, odd)
+    some = table.orderBy("fullvisitorid").first()
+    assert outcomes.lookup_visitor_json(spark, f"{out}/by_visitor", some.fullvisitorid) == some.json
+    assert outcomes.lookup_visitor_json(spark, f"{out}/by_visitor", " " + some.fullvisitorid) == "[]"
+    assert outcomes.visitor_response(spark, odd, some.fullvisitorid) == some.json
+    assert outcomes.visitor_response(spark, odd, "no such visitor") == "[]"
+    outcomes.write_outcome_json_rows(spark, odd, f"{out}/json")
+    assert spark.read.text(f"{out}/json").count() == outcomes.session_outcomes_warehouse(spark, odd).count()
