@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeys.functions.columns import parse_number, session_key
+from journeys.operators.sessions import hit_fields
 from journeys.profiles import OutcomeProfile
 
 ValueFn = Callable[[Column], Column]
@@ -54,7 +55,7 @@ def pivot_dimensions(
         session_key().alias("session"),
         "fullvisitorid",
         "operatingSystem",
-        F.explode("hit").alias("h"),
+        F.explode(hit_fields(sessions, "hitNumber", "transactionId", "customDimensions")).alias("h"),
     )
     dims = F.col("h.customDimensions")
     if not keep_hits_without_dimensions:

@@ -14,16 +14,37 @@ from pyspark.sql import functions as F
 from journeys.functions.columns import session_key
 
 
-def _hit_field(sessions: DataFrame, name: str, dtype: str) -> Column:
-    """``h.<name>`` of the exploded hit, or a typed NULL when the hit struct lacks the field.
-
-    Lets the operators run on narrower exports (for example one read with a
-    pruned schema) without changing their output columns.
+_HIT_FIELD_TYPES = {
+    "hitNumber": "bigint",
+    "time": "bigint",
+    "isInteractive": "boolean",
+    "transactionId": "string",
+    "customDimensions": "array<struct<index:bigint,value:string>>",
+}
+
+
+def hit_fields(sessions: DataFrame, *fields: str) -> Column:
+    """The ``hit`` array narrowed to ``fields``: ``array<struct<fields...>>``.
+
+    Built with ``arrays_zip`` over ``hit.<field>``, which Catalyst pushes into
+    the Parquet read as a nested-field projection, so unused hit fields (such
+    as the dimension arrays when only hit numbers are needed) are never read.
+    Exploding the whole ``hit`` struct, or ``transform`` over it, reads
+    every field. A NULL or empty ``hit`` stays NULL or empty. A field missing
+    from a narrower export comes back as a typed NULL.
     """
     hit_type = sessions.schema["hit"].dataType.elementType
-    if name in hit_type.fieldNames():
-        return F.col(f"h.{name}").alias(name)
-    return F.lit(None).cast(dtype).alias(name)
+    present = set(hit_type.fieldNames())
+    anchor = next((f for f in fields if f in present), hit_type.fieldNames()[0])
+    parts = []
+    for name in fields:
+        if name in present:
+            parts.append(F.col(f"hit.{name}").alias(name))
+        else:
+            parts.append(
+                F.transform(F.col(f"hit.{anchor}"), lambda _x, t=_HIT_FIELD_TYPES[name]: F.lit(None).cast(t)).alias(name)
+            )
+    return F.arrays_zip(*parts)
 
 
 def filter_visitor(sessions: DataFrame, visitor_id: str | Column) -> DataFrame:
@@ -43,7 +64,7 @@ def unnest_hits(sessions: DataFrame) -> DataFrame:
         "visitStartTime",
         "timeOnSite",
         "operatingSystem",
-        F.explode("hit").alias("h"),
+        F.explode(hit_fields(sessions, "hitNumber", "time", "transactionId")).alias("h"),
     ).select(
         "session",
         "fullvisitorid",
@@ -51,7 +72,7 @@ def unnest_hits(sessions: DataFrame) -> DataFrame:
         "timeOnSite",
         "operatingSystem",
         F.col("h.hitNumber").alias("hitNumber"),
-        _hit_field(sessions, "time", "bigint"),
+        F.col("h.time").alias("time"),
         F.col("h.transactionId").alias("transactionId"),
     )
 
@@ -64,7 +85,7 @@ def explode_hits_keep_empty(sessions: DataFrame) -> DataFrame:
         "visitStartTime",
         "timeOnSite",
         "operatingSystem",
-        F.explode_outer("hit").alias("h"),
+        F.explode_outer(hit_fields(sessions, "hitNumber", "time", "transactionId")).alias("h"),
     ).select(
         "session",
         "fullvisitorid",
@@ -72,7 +93,7 @@ def explode_hits_keep_empty(sessions: DataFrame) -> DataFrame:
         "timeOnSite",
         "operatingSystem",
         F.col("h.hitNumber").alias("hitNumber"),
-        _hit_field(sessions, "time", "bigint"),
+        F.col("h.time").alias("time"),
         F.col("h.transactionId").alias("transactionId"),
     )
 
@@ -90,7 +111,7 @@ def unnest_dimensions(sessions: DataFrame, keep_empty: bool = False) -> DataFram
             session_key().alias("session"),
             "fullvisitorid",
             "operatingSystem",
-            F.explode("hit").alias("h"),
+            F.explode(hit_fields(sessions, "hitNumber", "transactionId", "customDimensions")).alias("h"),
         )
         .select(
             "session",

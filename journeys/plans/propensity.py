@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeys.functions.columns import WHITESPACE_CHARS, session_key
+from journeys.operators.sessions import hit_fields
 from journeys.sources.tables import session_export
 
 #: Screens whose early presence is a feature (after normalisation).
@@ -43,7 +44,9 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
     aggregation by session combines midnight splits and repeated rows with
     ``max``, so copies never count twice.
     """
-    early = F.filter(F.col("hit"), lambda h: h["hitNumber"] <= early_hits)
+    early = F.filter(
+        hit_fields(sessions, "hitNumber", "time", "customDimensions"), lambda h: h["hitNumber"] <= early_hits
+    )
     early_screens = F.flatten(
         F.transform(
             early,
@@ -54,8 +57,7 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
         )
     )
     ordered = F.exists(
-        F.col("hit"),
-        lambda h: h["transactionId"].isNotNull() & (F.btrim(h["transactionId"]) != F.lit("")),
+        F.col("hit.transactionId"), lambda t: t.isNotNull() & (F.btrim(t) != F.lit(""))
     )
     rows = sessions.select(
         session_key().alias("session"),

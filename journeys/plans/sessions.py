@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from journeys.functions.columns import epoch_micros, session_key, utc_date_from_epoch_seconds
 from journeys.operators.pivot import pivot_dimensions
 from journeys.operators import sessions as ops
-from journeys.operators.sessions import filter_visitor
+from journeys.operators.sessions import filter_visitor, hit_fields
 from journeys.sources.tables import session_export
 
 SESSION_KEY_SQL = "(fullvisitorid || CAST(visitStartTime AS VARCHAR))"
@@ -76,8 +76,7 @@ SELECT * FROM (
 
 def _per_session(sessions: DataFrame) -> DataFrame:
     """One row per session key, combining all of its rows (NULL keys dropped)."""
-    hit = F.col("hit")
-    has_tx = F.exists(hit, lambda h: h["transactionId"].isNotNull())
+    has_tx = F.exists(F.col("hit.transactionId"), lambda t: t.isNotNull())
     return (
         sessions.select(
             session_key().alias("session"),
@@ -149,6 +148,12 @@ FROM k LEFT JOIN h USING (session) GROUP BY 1
 """
 
 
+def row_screens():
+    """All index-11 values (screens) of a row's hits, as stored, in one array."""
+    dims = F.flatten(F.filter(F.col("hit.customDimensions"), lambda d: d.isNotNull()))
+    return F.transform(F.filter(dims, lambda d: d["index"] == 11), lambda d: d["value"])
+
+
 def funnel_reach_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Per platform: sessions, sessions reaching each funnel screen, and with a transaction.
 
@@ -158,13 +163,9 @@ def funnel_reach_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     sessions = session_export(spark, folder)
 
     def reached(screen: str):
-        return F.exists(
-            F.col("hit"),
-            lambda h: F.exists(
-                h["customDimensions"], lambda d: (d["index"] == 11) & (d["value"] == F.lit(screen))
-            ),
-        )
+        return F.array_contains(F.col("screens"), F.lit(screen))
 
+    sessions = sessions.withColumn("screens", row_screens())
     flags = sessions.select(
         session_key().alias("session"),
         "operatingSystem",
@@ -172,7 +173,7 @@ def funnel_reach_by_platform(spark: SparkSession, folder: str) -> DataFrame:
         reached("shop_list").alias("shop_list"),
         reached("checkout").alias("checkout"),
         reached("order_confirmation").alias("confirmation"),
-        F.exists(F.col("hit"), lambda h: h["transactionId"].isNotNull()).alias("tx"),
+        F.exists(F.col("hit.transactionId"), lambda t: t.isNotNull()).alias("tx"),
     ).where(F.col("session").isNotNull())
     per_session = flags.groupBy("session").agg(
         F.max("operatingSystem").alias("application_type"),
@@ -224,13 +225,8 @@ def checkout_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     flags = sessions.select(
         session_key().alias("session"),
         "operatingSystem",
-        F.exists(
-            F.col("hit"),
-            lambda h: F.exists(
-                h["customDimensions"], lambda d: (d["index"] == 11) & (d["value"] == F.lit("checkout"))
-            ),
-        ).alias("checkout"),
-        F.exists(F.col("hit"), lambda h: h["transactionId"].isNotNull()).alias("tx"),
+        F.array_contains(row_screens(), F.lit("checkout")).alias("checkout"),
+        F.exists(F.col("hit.transactionId"), lambda t: t.isNotNull()).alias("tx"),
     ).where(F.col("session").isNotNull())
     per_session = flags.groupBy("session").agg(
         F.max("operatingSystem").alias("application_type"),
@@ -284,7 +280,7 @@ def time_to_first_order(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes from visit start to the earliest hit carrying a real transaction id."""
     sessions = session_export(spark, folder)
     ordering = F.filter(
-        F.col("hit"),
+        hit_fields(sessions, "transactionId", "time"),
         lambda h: h["transactionId"].isNotNull() & (F.trim(h["transactionId"]) != F.lit("")),
     )
     rows = sessions.select(
