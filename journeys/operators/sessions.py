@@ -23,6 +23,11 @@ _HIT_FIELD_TYPES = {
 }
 
 
+def _null_of(type_name: str):
+    """A one-argument lambda giving a typed NULL (``transform`` reads two arguments as element, index)."""
+    return lambda _element: F.lit(None).cast(type_name)
+
+
 def hit_fields(sessions: DataFrame, *fields: str) -> Column:
     """The ``hit`` array narrowed to ``fields``: ``array<struct<fields...>>``.
 
@@ -41,9 +46,7 @@ def hit_fields(sessions: DataFrame, *fields: str) -> Column:
         if name in present:
             parts.append(F.col(f"hit.{name}").alias(name))
         else:
-            parts.append(
-                F.transform(F.col(f"hit.{anchor}"), lambda _x, t=_HIT_FIELD_TYPES[name]: F.lit(None).cast(t)).alias(name)
-            )
+            parts.append(F.transform(F.col(f"hit.{anchor}"), _null_of(_HIT_FIELD_TYPES[name])).alias(name))
     return F.arrays_zip(*parts)
 
 

@@ -1,8 +1,13 @@
 """Approximate counts and sampling for quick dashboards over the full export.
 
-``approx_count_distinct`` is HyperLogLog++: each task keeps a fixed-size
-register sketch and sketches merge, so memory does not grow with the data or
-with skew, and the same input always gives the same estimate.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``).
+Each task keeps a compact, fixed-size binary sketch and sketches merge, so
+memory does not grow with the data or with skew, and the same input always
+gives the same estimate. With ``lg_k = 16`` the relative standard error is
+about 0.4%, so a 2% bound is about five standard errors. The sketch is one
+binary buffer, unlike ``approx_count_distinct``, whose registers become
+thousands of aggregation-buffer fields at this precision and run several
+times slower.
 """
 
 from __future__ import annotations
@@ -13,23 +18,26 @@ from pyspark.sql import functions as F
 from journeys.functions.columns import session_key, utc_date_from_epoch_seconds
 from journeys.sources.tables import session_export
 
-#: Relative standard deviation of the sketches: 2% is four standard deviations.
-SKETCH_RSD = 0.005
+#: log2 of the number of sketch buckets.
+SKETCH_LG_K = 16
+
+
+def distinct_estimate(column) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``column``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
 
 
 def approx_session_count(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct sessions."""
-    return session_export(spark, folder).agg(
-        F.approx_count_distinct(session_key(), SKETCH_RSD).alias("sessions")
-    )
+    return session_export(spark, folder).agg(distinct_estimate(session_key()).alias("sessions"))
 
 
 def approx_visitors_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct visitors and sessions per UTC day of the visit start."""
     sessions = session_export(spark, folder).where(session_key().isNotNull())
     return sessions.groupBy(utc_date_from_epoch_seconds("visitStartTime").alias("session_date")).agg(
-        F.approx_count_distinct("fullvisitorid", SKETCH_RSD).alias("visitors"),
-        F.approx_count_distinct(session_key(), SKETCH_RSD).alias("sessions"),
+        distinct_estimate(F.col("fullvisitorid")).alias("visitors"),
+        distinct_estimate(session_key()).alias("sessions"),
     )
 
 

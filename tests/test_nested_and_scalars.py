@@ -172,3 +172,16 @@ def test_no_python_evaluation_in_outcome_plan(spark):
 
     plan = warehouse_outcomes(sessions, orders_df(spark, [("A", 24, None)]))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hit_operators_accept_a_narrower_export(spark):
+    # An export whose hits lack the time field still unnests, with NULL times.
+    narrow = spark.createDataFrame(
+        [("V", 1700000000, 60, "iOS", [(1, "T1", [(11, "home")])])],
+        "fullvisitorid string, visitStartTime bigint, timeOnSite bigint, operatingSystem string, "
+        "hit array<struct<hitNumber:bigint, transactionId:string, customDimensions:array<struct<index:bigint,value:string>>>>",
+    )
+    from journeys.operators.sessions import unnest_hits
+
+    rows = unnest_hits(narrow).collect()
+    assert [(r.hitNumber, r.time, r.transactionId) for r in rows] == [(1, None, "T1")]
