@@ -56,13 +56,32 @@ def read_table(
     return spark.read.schema(declared).parquet(path)
 
 
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its scan yields fewer partitions.
+
+    A few large files with a single row group each give one task per file,
+    leaving the CPU-heavy unnesting that follows on a handful of cores. On a
+    large input the scan already yields far more partitions than there are
+    cores, and this returns ``df`` unchanged. Column pruning, nested-field
+    pruning and filter pushdown all pass through the repartition.
+    """
+    wanted = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog (a view or a metastore table)."""
     return spark.table(name)
 
 
-def session_export(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
-    return read_table(spark, folder, "session_export", strict=strict)
+def session_export(
+    spark: SparkSession, folder: str, *, strict: bool = False, spread: bool = True
+) -> DataFrame:
+    """The nested export; with ``spread``, a scan with too few partitions is spread first."""
+    df = read_table(spark, folder, "session_export", strict=strict)
+    return spread_small_input(spark, df) if spread else df
 
 
 def backend_orders(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
