@@ -84,6 +84,38 @@ def great_circle_km(
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(clamped))
 
 
+def geo_point(lon: Column | str, lat: Column | str) -> Column:
+    """A ``struct<lon, lat>`` point, or NULL when either coordinate is missing or out of range."""
+    return F.when(valid_point(lon, lat), F.struct(col_of(lon).alias("lon"), col_of(lat).alias("lat")))
+
+
+def point_distance_km(a: Column | str, b: Column | str) -> Column:
+    """Great-circle distance between two ``struct<lon, lat>`` points; NULL if either is NULL."""
+    a, b = col_of(a), col_of(b)
+    return great_circle_km(a["lon"], a["lat"], b["lon"], b["lat"])
+
+
+def order_placed(transaction_id: Column | str = "transactionId") -> Column:
+    """The session carries a transaction id; no backend match is needed."""
+    return col_of(transaction_id).isNotNull()
+
+
+def delivered_with_dropoff(
+    status: Column | str = "status_id", dropoff: Column | str = "geopointDropoff", delivered_status: int = 24
+) -> Column:
+    """Delivered status and a drop-off point; never NULL."""
+    return F.coalesce(col_of(status).eqNullSafe(delivered_status) & col_of(dropoff).isNotNull(), F.lit(False))
+
+
+def delivered_by_status(
+    status: Column | str = "status_id", transaction_id: Column | str = "transactionId", delivered_status: int = 24
+) -> Column:
+    """Delivered status on a session that has a transaction id; never NULL."""
+    return F.coalesce(
+        col_of(status).eqNullSafe(delivered_status) & col_of(transaction_id).isNotNull(), F.lit(False)
+    )
+
+
 def over_threshold(km: Column | str, threshold_km: float) -> Column:
     """``km > threshold``; a missing distance counts as false, never NULL."""
     return F.coalesce(col_of(km) > F.lit(float(threshold_km)), F.lit(False))

@@ -20,19 +20,34 @@ from journeys.functions.columns import great_circle_km, over_threshold, parse_nu
 from journeys.profiles import OutcomeProfile
 
 
-def funnel_hits(pivoted: DataFrame, profile: OutcomeProfile) -> DataFrame:
-    """Geolocated funnel hits with start and end point fields."""
-    screen = F.when(F.col("transactionId").isNotNull(), F.lit(profile.order_screen)).otherwise(
-        F.col("screen")
-    )
-    located = pivoted.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumn(
-        "screen", screen
+def filter_geolocated(hits: DataFrame) -> DataFrame:
+    """Keep hits that have both coordinates."""
+    return hits.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+
+
+def relabel_checkout(hits: DataFrame, order_screen: str = "checkout") -> DataFrame:
+    """Any hit carrying a transaction id gets the order screen, whatever its own screen."""
+    return hits.withColumn(
+        "screen",
+        F.when(F.col("transactionId").isNotNull(), F.lit(order_screen)).otherwise(F.col("screen")),
     )
-    kept = located.where(F.col("screen").isin(*profile.funnel_screens))
+
+
+def filter_funnel_screens(hits: DataFrame, screens: tuple[str, ...]) -> DataFrame:
+    """Keep hits on the funnel screens, compared exactly (case and spaces count)."""
+    return hits.where(F.col("screen").isin(*screens))
+
+
+def stage_locations(hits: DataFrame, profile: OutcomeProfile) -> DataFrame:
+    """Start point fields on browsing screens, end point fields on the order screen.
+
+    Under a profile with a range check, a point outside |lat| <= 90,
+    |lon| <= 180 gives NULL start and end fields.
+    """
     point_ok: Column = valid_point("lon", "lat") if profile.range_check else F.lit(True)
     is_start = F.col("screen").isin(*profile.start_screens) & point_ok
     is_end = F.col("screen").isin(*profile.end_screens) & point_ok
-    return kept.select(
+    return hits.select(
         "session",
         "hitNumber",
         "fullvisitorid",
@@ -46,6 +61,12 @@ def funnel_hits(pivoted: DataFrame, profile: OutcomeProfile) -> DataFrame:
     )
 
 
+def funnel_hits(pivoted: DataFrame, profile: OutcomeProfile) -> DataFrame:
+    """Geolocated funnel hits with start and end point fields (steps 1 to 4 above)."""
+    located = relabel_checkout(filter_geolocated(pivoted), profile.order_screen)
+    return stage_locations(filter_funnel_screens(located, profile.funnel_screens), profile)
+
+
 def _first_point(lon: str, lat: str) -> Column:
     """The (lon, lat) of the lowest-hitNumber row where ``lon`` is set; NULL hitNumber sorts last."""
     ranked = F.struct(

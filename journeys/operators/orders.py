@@ -14,6 +14,35 @@ from pyspark.sql import functions as F
 from journeys.functions.columns import session_key, valid_point, wkt_point_lat, wkt_point_lon
 
 
+def left_join_spreading_nulls(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    spread_key: str,
+) -> DataFrame:
+    """``left`` left-outer-joined to ``right`` on ``left_key = right_key``, NULL keys spread.
+
+    A NULL key never matches, but in a shuffled join every NULL-keyed row
+    hashes to the same reducer, and NULL is often the most common key (most
+    sessions place no order). Each NULL key is therefore replaced in the join
+    key by a stand-in unique to its row (a NUL character followed by
+    ``spread_key``), which spreads those rows evenly. The join condition also
+    requires the real key to be non-NULL, so a stand-in can never match and
+    the result is exactly the plain left join. Spark still chooses between a
+    size-checked broadcast and a sort-merge join.
+    """
+    probe = left.withColumn(
+        "_join_key",
+        F.coalesce(
+            F.col(left_key).cast("string"),
+            F.concat(F.lit("\u0000"), F.col(spread_key).cast("string")),
+        ),
+    )
+    condition = (probe["_join_key"] == right[right_key].cast("string")) & probe[left_key].isNotNull()
+    return probe.join(right, condition, "left").drop("_join_key")
+
+
 def left_join_orders(
     left: DataFrame,
     orders: DataFrame,
@@ -23,23 +52,13 @@ def left_join_orders(
 ) -> DataFrame:
     """Left outer join of ``left`` to backend rows with ``frontendOrderId = left_key``.
 
-    Most sessions place no order, so their key is NULL; in a shuffled join
-    all of them would hash to one reducer. Each NULL key is therefore replaced
-    in the join key by a stand-in unique to its row (a NUL character followed
-    by ``spread_key``), which spreads them evenly. The join condition also
-    requires the real key to be non-NULL, so a stand-in can never match and
-    the result is exactly the plain left join. Spark still chooses between a
-    size-checked broadcast and a sort-merge join.
+    Sessions without an order (NULL key) are spread rather than sent to one
+    reducer; see :func:`left_join_spreading_nulls`.
     """
     right = orders.where(F.col("frontendOrderId").isNotNull()).select(
         "frontendOrderId", *order_columns
     )
-    probe = left.withColumn(
-        "_join_key",
-        F.coalesce(F.col(left_key), F.concat(F.lit("\u0000"), F.col(spread_key).cast("string"))),
-    )
-    condition = (probe["_join_key"] == right["frontendOrderId"]) & probe[left_key].isNotNull()
-    return probe.join(right, condition, "left").drop("_join_key")
+    return left_join_spreading_nulls(left, right, left_key, "frontendOrderId", spread_key)
 
 
 def hits_to_orders(hits: DataFrame, orders: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeys.functions.columns import json_object
+from journeys.functions.columns import delivered_by_status, delivered_with_dropoff, json_object, order_placed
 from journeys.operators.funnel import funnel_hits, session_rollup
 from journeys.operators.orders import left_join_orders
 from journeys.operators.pivot import pivot_hits
@@ -42,11 +42,10 @@ def rollup_for(sessions: DataFrame, profile: OutcomeProfile) -> DataFrame:
 
 
 def _delivered(profile: OutcomeProfile):
-    status_ok = F.col("status_id").eqNullSafe(profile.delivered_status)
     if profile.delivered_rule == "dropoff":
-        return status_ok & F.col("geopointDropoff").isNotNull()
+        return delivered_with_dropoff(delivered_status=profile.delivered_status)
     if profile.delivered_rule == "transaction":
-        return status_ok & F.col("transactionId").isNotNull()
+        return delivered_by_status(delivered_status=profile.delivered_status)
     raise ValueError(f"unknown delivered rule {profile.delivered_rule!r}")
 
 
@@ -60,8 +59,8 @@ def outcome_rows(rollup: DataFrame, orders: DataFrame, profile: OutcomeProfile)
     return joined.select(
         "session",
         "fullvisitorid",
-        F.col("transactionId").isNotNull().alias("order_placed"),
-        F.coalesce(_delivered(profile), F.lit(False)).alias("order_delivered"),
+        order_placed().alias("order_placed"),
+        _delivered(profile).alias("order_delivered"),
         "application_type",
         F.coalesce(F.col("address_changed"), F.lit(False)).alias("address_changed"),
         "status_id",
@@ -78,7 +77,7 @@ def session_outcomes(
 ) -> DataFrame:
     """Outcome rows under ``profile``, with ``session`` and the profile's output columns."""
     rows = outcome_rows(rollup_for(sessions, profile), orders, profile)
-    columns = WAREHOUSE_COLUMNS if profile is WAREHOUSE else LOOKUP_COLUMNS
+    columns = LOOKUP_COLUMNS if profile.order_details else WAREHOUSE_COLUMNS
     return rows.select("session", *columns)
 
 

@@ -28,8 +28,12 @@ from journeys.profiles import OutcomeProfile
 ValueFn = Callable[[Column], Column]
 
 
-def _dimension_max(dims: Column, index: int, value_fn: ValueFn | None) -> Column:
-    """Max over this hit's entries with ``index``, of their value (or ``value_fn`` of it)."""
+def dimension_value(dims: Column, index: int, value_fn: ValueFn | None) -> Column:
+    """This hit's value for dimension ``index``: the max over its entries with that index.
+
+    ``value_fn`` (for example a number parser) is applied to each value
+    first; NULL when the hit has no entry with ``index``.
+    """
     matching = F.filter(dims, lambda d: d["index"] == F.lit(index))
     values = F.transform(matching, lambda d: value_fn(d["value"]) if value_fn else d["value"])
     return F.array_max(values)
@@ -66,7 +70,7 @@ def pivot_dimensions(
         "fullvisitorid",
         F.col("h.transactionId").alias("transactionId"),
         F.col("operatingSystem").alias("application_type"),
-        *[_dimension_max(dims, idx, fn).alias(name) for name, (idx, fn) in columns.items()],
+        *[dimension_value(dims, idx, fn).alias(name) for name, (idx, fn) in columns.items()],
     )
     return per_hit.groupBy("session", "hitNumber").agg(
         F.max("fullvisitorid").alias("fullvisitorid"),

@@ -198,7 +198,7 @@ def request_volume_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     requests = visitor_requests(spark, folder)
     known = session_export(spark, folder).select(F.col("fullvisitorid").alias("known_id")).distinct()
-    flagged = requests.join(known, requests["fullvisitorid"] == known["known_id"], "left").select(
+    flagged = ops.left_join_spreading_nulls(requests, known, "fullvisitorid", "known_id", "request_id").select(
         utc_date_from_timestamp("requested_at").alias("request_date"),
         "fullvisitorid",
         F.col("known_id").isNull().alias("unanswered"),

@@ -20,7 +20,7 @@ from journeys.functions.columns import (
 )
 from journeys.operators import funnel as fn
 from journeys.operators import outcomes as oc
-from journeys.operators.orders import left_join_orders
+from journeys.operators.orders import left_join_orders, left_join_spreading_nulls
 from journeys.operators.pivot import pivot_hits
 from journeys.operators.sessions import filter_visitor
 from journeys.profiles import LOOKUP, WAREHOUSE
@@ -97,15 +97,12 @@ def visitor_request_responses(spark: SparkSession, folder: str) -> DataFrame:
 
     Requests repeat a few heavy visitors (and the bot) very often; the join is
     left outer from requests on the visitor id, and AQE splits a skewed
-    request partition (the answer side has one row per visitor).
+    request partition (the answer side has one row per visitor). Requests
+    with a NULL id are spread instead of meeting in one reducer.
     """
-    answers = visitor_outcomes_json(spark, folder)
+    answers = visitor_outcomes_json(spark, folder).withColumnRenamed("fullvisitorid", "answered_id")
     requests = visitor_requests(spark, folder)
-    joined = requests.join(
-        answers.withColumnRenamed("fullvisitorid", "answered_id"),
-        requests["fullvisitorid"] == F.col("answered_id"),
-        "left",
-    )
+    joined = left_join_spreading_nulls(requests, answers, "fullvisitorid", "answered_id", "request_id")
     return joined.select(
         "request_id", "fullvisitorid", F.coalesce(F.col("json"), F.lit("[]")).alias("response")
     )
@@ -341,12 +338,7 @@ def location_change_by_stage(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.min(F.struct("backendOrderId", "dropoff_lon", "dropoff_lat")).alias("drop"))
     )
     per_session = (
-        rollup.join(browse, "session", "left")
-        .join(
-            delivered,
-            F.col("transactionId") == delivered["frontendOrderId"],
-            "left",
-        )
+        left_join_spreading_nulls(rollup.join(browse, "session", "left"), delivered, "transactionId", "frontendOrderId", "session")
         .select(
             "session",
             "application_type",

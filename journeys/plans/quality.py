@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from journeys.functions.columns import strip_whitespace, utc_date_from_epoch_seconds, valid_point
 from journeys.functions.columns import wkt_point_lat, wkt_point_lon
+from journeys.operators.orders import left_join_spreading_nulls
 from journeys.sources.sinks import overwrite_partitions, write_table
 from journeys.sources.tables import backend_orders, order_status_codes, session_export
 
@@ -139,9 +140,8 @@ def _order_flags(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("holders") >= 2)
         .select("rep_id")
     )
-    joined = orders.join(F.broadcast(codes), orders["status_id"] == codes["known_status"], "left").join(
-        repeated_ids, orders["frontendOrderId"] == repeated_ids["rep_id"], "left"
-    )
+    with_codes = orders.join(F.broadcast(codes), orders["status_id"] == codes["known_status"], "left")
+    joined = left_join_spreading_nulls(with_codes, repeated_ids, "frontendOrderId", "rep_id", "backendOrderId")
     lon, lat = wkt_point_lon("geopointDropoff"), wkt_point_lat("geopointDropoff")
     return joined.withColumns(
         {

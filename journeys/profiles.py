@@ -50,6 +50,8 @@ class OutcomeProfile:
     end_screens: tuple[str, ...] = ("checkout",)
     #: Screen given to any hit that carries a transaction id.
     order_screen: str = "checkout"
+    #: Report order details (status, frontend and transaction ids) with the flags.
+    order_details: bool = False
 
     @property
     def funnel_screens(self) -> tuple[str, ...]:
@@ -76,4 +78,5 @@ LOOKUP = OutcomeProfile(
     keep_hits_without_dimensions=True,
     range_check=False,
     delivered_rule="transaction",
+    order_details=True,
 )
