@@ -367,6 +367,27 @@ def location_change_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_match_rates(spark: SparkSession, folder: str, threshold_km: float = 2.0) -> DataFrame:
+    """Per platform and address-change flag: delivered orders, and how many reached the checkout point.
+
+    Built on :func:`delivery_destination_match`: ``orders`` counts its rows,
+    ``measured`` those with a checkout point, ``matched`` those whose drop-off
+    lies within ``threshold_km`` of it, and ``match_rate`` is matched over
+    measured (NULL when nothing could be measured).
+    """
+    matches = delivery_destination_match(spark, folder, threshold_km).join(
+        session_rollup(spark, folder).select("session", "application_type"), "session", "left"
+    )
+    counts = matches.groupBy("application_type", "address_changed").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("dropoff_km").alias("measured"),
+        F.count(F.when(F.col("matched"), 1)).alias("matched"),
+    )
+    return counts.withColumn(
+        "match_rate", F.when(F.col("measured") > 0, F.col("matched") / F.col("measured"))
+    )
+
+
 # --- DuckDB statements of the same results ----------------------------------
 
 _PIVOT_WAREHOUSE_SQL = f"""
@@ -648,3 +669,15 @@ SELECT application_type, stage, CAST(count(km) AS BIGINT) AS measured,
        CAST(count(*) FILTER (WHERE km > 2) AS BIGINT) AS moved, avg(km) AS mean_km, max(km) AS max_km
 FROM stages GROUP BY 1, 2
 """
+
+DELIVERY_MATCH_RATES_SQL = f"""
+WITH m AS ({DELIVERY_DESTINATION_MATCH_SQL}),
+r AS ({SESSION_ROLLUP_SQL})
+SELECT r.application_type, m.address_changed, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(m.dropoff_km) AS BIGINT) AS measured,
+       CAST(count(*) FILTER (WHERE m.matched) AS BIGINT) AS matched,
+       CASE WHEN count(m.dropoff_km) > 0
+            THEN count(*) FILTER (WHERE m.matched) / count(m.dropoff_km) END AS match_rate
+FROM m LEFT JOIN r ON r.session = m.session
+GROUP BY 1, 2
+"""

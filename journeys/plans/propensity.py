@@ -24,19 +24,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeys.functions.columns import WHITESPACE_CHARS, session_key
+from journeys.functions.columns import session_key
 from journeys.operators.sessions import hit_fields
+from journeys.plans.sessions import normalised_screen
 from journeys.sources.tables import session_export
 
 #: Screens whose early presence is a feature (after normalisation).
 EARLY_SCREENS = ("home", "shop_list", "shop_details", "search", "cart", "checkout", "account", "other")
 
 
-def _normalised_screen(value):
-    """Lower case, surrounding white space (no-break spaces too) removed, '-' read as '_'."""
-    return F.regexp_replace(F.lower(F.btrim(value, F.lit(WHITESPACE_CHARS + "\u00a0"))), "-", "_")
-
-
 def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFrame:
     """One row per session: label, early screen flags, pace, platform, device and visit number.
 
@@ -52,7 +48,7 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
             early,
             lambda h: F.transform(
                 F.filter(F.coalesce(h["customDimensions"], F.array()), lambda d: d["index"] == 11),
-                lambda d: _normalised_screen(d["value"]),
+                lambda d: normalised_screen(d["value"]),
             ),
         )
     )

@@ -446,3 +446,43 @@ t AS (SELECT screen AS from_screen,
 SELECT from_screen, to_screen, CAST(count(*) AS BIGINT) AS transitions
 FROM t WHERE nxt IS NOT NULL GROUP BY 1, 2
 """
+
+
+FUNNEL_SCREENS = ("home", "shop_list", "checkout", "order_confirmation")
+
+
+def normalised_screen(value):
+    """Lower case, surrounding white space (no-break spaces too) removed, '-' read as '_'."""
+    return F.regexp_replace(F.lower(F.btrim(value, F.lit(" \t\n\r\f\x0b\u00a0"))), "-", "_")
+
+
+def screen_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw screen texts that differ from a funnel screen only by case, spacing or hyphens.
+
+    The funnel compares screens exactly, so such hits (``Home``, `` home``,
+    ``shop-list``, ``CHECKOUT``) never count as funnel screens. One row per
+    raw text: the funnel screen it resembles, dimension entries holding it,
+    and distinct sessions. Counting is a partial aggregation on the text.
+    """
+    screens = session_export(spark, folder).select(
+        session_key().alias("session"), F.explode(row_screens()).alias("value")
+    )
+    variants = screens.select(
+        "session", "value", normalised_screen(F.col("value")).alias("resembles")
+    ).where(F.col("resembles").isin(*FUNNEL_SCREENS) & (F.col("value") != F.col("resembles")))
+    return variants.groupBy("value", "resembles").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_distinct("session").alias("sessions")
+    )
+
+
+SCREEN_NAME_VARIANTS_SQL = f"""
+WITH v AS (
+  SELECT {SESSION_KEY_SQL} AS session, c.d.value AS value,
+         replace(lower(trim(c.d.value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160))), '-', '_')
+           AS resembles
+  FROM session_export, unnest(hit) AS u(h), unnest(u.h.customDimensions) AS c(d)
+  WHERE c.d.index = 11)
+SELECT value, resembles, CAST(count(*) AS BIGINT) AS entries, CAST(count(DISTINCT session) AS BIGINT) AS sessions
+FROM v WHERE resembles IN ('home', 'shop_list', 'checkout', 'order_confirmation') AND value <> resembles
+GROUP BY 1, 2
+"""
