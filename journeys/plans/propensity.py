@@ -63,7 +63,7 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
         F.col("device.isMobile").alias("is_mobile"),
         "visitNumber",
         F.coalesce(ordered, F.lit(False)).alias("ordered"),
-        F.coalesce(F.size(early), F.lit(0)).alias("early_count"),
+        F.greatest(F.coalesce(F.size(early), F.lit(0)), F.lit(0)).alias("early_count"),
         F.array_max(F.transform(early, lambda h: h["time"])).alias("early_ms"),
         *[F.array_contains(early_screens, s).alias(f"saw_{s}") for s in EARLY_SCREENS],
     ).where(F.col("session").isNotNull())
