@@ -205,9 +205,13 @@ def write_deduplicated_export(spark: SparkSession, folder: str, out_path: str) -
     """Write the distinct rows partitioned by ``date``, replacing only the dates present.
 
     Re-running on the same input gives the same table; dates not in the input
-    keep their files.
+    keep their files. Within each task the rows are sorted by date and
+    visitor id, so every file covers one date and its row groups carry narrow
+    visitor-id ranges: a later single-visitor read skips most of them by
+    their statistics.
     """
-    overwrite_partitions(deduplicate_export(spark, folder), out_path, ["date"])
+    rows = deduplicate_export(spark, folder).sortWithinPartitions("date", "fullvisitorid")
+    overwrite_partitions(rows, out_path, ["date"])
 
 
 DEDUPLICATE_EXPORT_SQL = "SELECT DISTINCT * FROM session_export"

@@ -1 +1 @@
-
+"""Reading inputs with declared schemas, and writing results."""
