@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +167,14 @@ def test_outcome_table_and_visitor_lookup_table(spark, odd, scratch_dir):
     assert outcomes.visitor_response(spark, odd, "no such visitor") == "[]"
     outcomes.write_outcome_json_rows(spark, odd, f"{out}/json")
     assert spark.read.text(f"{out}/json").count() == outcomes.session_outcomes_warehouse(spark, odd).count()
+
+
+def test_catalog_tables_feed_the_same_operators(spark, odd):
+    from journeys.operators.outcomes import warehouse_outcomes
+    from journeys.sources.tables import read_catalog_table
+
+    read_table(spark, odd, "session_export").createOrReplaceTempView("export_view")
+    read_table(spark, odd, "backend_orders").createOrReplaceTempView("orders_view")
+    by_name = warehouse_outcomes(read_catalog_table(spark, "export_view"), read_catalog_table(spark, "orders_view"))
+    by_path = outcomes.session_outcomes_warehouse(spark, odd)
+    assert Counter(map(tuple, by_name.collect())) == Counter(map(tuple, by_path.collect()))
