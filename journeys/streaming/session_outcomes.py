@@ -3,7 +3,8 @@
 A session's outcome depends on all of its rows, which can arrive over several
 batches (late rows, midnight splits). The store keeps, per batch, the
 hit-level partial maxima of that batch's rows (one row per session and hit
-number, the first step of the outcome pipeline). ``max`` can be merged in any
+number, the first step of the outcome pipeline), partitioned by the session's
+visit date so that a batch reads back only the days it touches. ``max`` can be merged in any
 order and any grouping, so the partials of all batches so far, reduced once
 more with ``max``, equal the pivot over all rows so far. For the sessions a
 batch touches, the outcome rows are recomputed from those merged partials and
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeys.functions.columns import session_key, utc_date_from_timestamp
+from journeys.functions.columns import session_key, utc_date_from_epoch_seconds, utc_date_from_timestamp
 from journeys.operators.funnel import funnel_hits, session_rollup
 from journeys.operators.outcomes import WAREHOUSE_COLUMNS, outcome_rows
 from journeys.operators.pivot import pivot_hits
@@ -45,17 +46,33 @@ class OutcomeStore:
         self.outcomes_path = f"{self.root}/outcomes"
 
     def apply_batch(self, rows: DataFrame, batch_id: int, orders: DataFrame) -> None:
-        """Fold ``rows`` (export rows) in as batch ``batch_id`` and refresh the touched sessions."""
-        bid = F.lit(int(batch_id)).cast("long").alias("batch_id")
-        partials = pivot_hits(rows, WAREHOUSE).select("*", bid)
-        overwrite_partitions(partials, self.partials_path, ["batch_id"])
-        touched = rows.select(session_key().alias("session")).where(F.col("session").isNotNull()).distinct()
-        overwrite_partitions(touched.select("session", bid), self.touched_path, ["batch_id"])
+        """Fold ``rows`` (export rows) in as batch ``batch_id`` and refresh the touched sessions.
 
-        stored = self.spark.read.parquet(self.partials_path).where(F.col("batch_id") <= batch_id)
-        keys = self.spark.read.parquet(self.touched_path).where(F.col("batch_id") == batch_id).select("session")
+        Partials are stored by the UTC date of the session's visit start (part
+        of its key) and by batch. Refreshing reads only the dates the batch
+        touches, usually one to three days, not the whole history.
+        """
+        bid = F.lit(int(batch_id)).cast("long").alias("batch_id")
+        touched = (
+            rows.select(
+                session_key().alias("session"),
+                utc_date_from_epoch_seconds("visitStartTime").alias("visit_date"),
+            )
+            .where(F.col("session").isNotNull())
+            .distinct()
+        )
+        overwrite_partitions(touched.select("session", "visit_date", bid), self.touched_path, ["batch_id"])
+        keys = self.spark.read.parquet(self.touched_path).where(F.col("batch_id") == batch_id)
+        partials = pivot_hits(rows, WAREHOUSE).join(keys.select("session", "visit_date"), "session")
+        overwrite_partitions(partials.select("*", bid), self.partials_path, ["visit_date", "batch_id"])
+
+        # The dates are a short list (the days this batch's sessions started on).
+        dates = [r[0] for r in keys.select("visit_date").distinct().collect()]
+        stored = self.spark.read.parquet(self.partials_path).where(
+            F.col("visit_date").isin(dates) & (F.col("batch_id") <= batch_id)
+        )
         merged = (
-            stored.join(keys, "session", "left_semi")
+            stored.join(keys.select("session"), "session", "left_semi")
             .groupBy("session", "hitNumber")
             .agg(*[F.max(c).alias(c) for c in _PARTIAL_COLUMNS])
         )
