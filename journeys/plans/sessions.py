@@ -308,22 +308,38 @@ GROUP BY 1
 def high_frequency_visitors(spark: SparkSession, folder: str, min_sessions: int = 50) -> DataFrame:
     """Visitors with at least ``min_sessions`` sessions on one UTC day, and their hits.
 
-    Hits are summed over distinct rows: exact repeated rows are collapsed by a
-    hash of the whole row (partial aggregation first), then summed per day.
+    Qualifying (visitor, day) groups are found first from narrow columns (a
+    distinct count, reduced on the map side). Only their export rows are then
+    made distinct, by grouping on the whole row, and their hit arrays summed.
+    So the full-row deduplication touches the few heavy visitors, not the
+    whole export. AQE broadcasts the group list when its runtime size is
+    small, and otherwise splits a skewed join partition.
     """
-    sessions = session_export(spark, folder)
-    distinct_rows = sessions.dropDuplicates()
-    per_row = distinct_rows.select(
-        "fullvisitorid",
-        utc_date_from_epoch_seconds("visitStartTime").alias("session_date"),
-        session_key().alias("session"),
-        F.coalesce(F.size("hit"), F.lit(0)).alias("n_hits"),
-    ).where(F.col("session").isNotNull())
-    per_day = per_row.groupBy("fullvisitorid", "session_date").agg(
-        F.count_distinct("session").alias("sessions"),
-        F.sum(F.greatest("n_hits", F.lit(0))).cast("long").alias("hits"),
+    sessions = session_export(spark, folder).where(session_key().isNotNull())
+    day = utc_date_from_epoch_seconds("visitStartTime")
+    heavy = (
+        sessions.groupBy("fullvisitorid", day.alias("session_date"))
+        .agg(F.count_distinct(session_key()).alias("sessions"))
+        .where(F.col("sessions") >= min_sessions)
+    )
+    rows = sessions.join(
+        heavy.select(F.col("fullvisitorid").alias("heavy_id"), F.col("session_date").alias("heavy_date")),
+        (sessions["fullvisitorid"] == F.col("heavy_id")) & (day == F.col("heavy_date")),
+        "left_semi",
+    )
+    hits = (
+        rows.dropDuplicates()
+        .select(
+            "fullvisitorid",
+            day.alias("session_date"),
+            F.greatest(F.coalesce(F.size("hit"), F.lit(0)), F.lit(0)).alias("n_hits"),
+        )
+        .groupBy("fullvisitorid", "session_date")
+        .agg(F.sum("n_hits").cast("long").alias("hits"))
+    )
+    return heavy.join(hits, ["fullvisitorid", "session_date"], "left").select(
+        "fullvisitorid", "session_date", "sessions", F.coalesce("hits", F.lit(0)).cast("long").alias("hits")
     )
-    return per_day.where(F.col("sessions") >= min_sessions)
 
 
 HIGH_FREQUENCY_VISITORS_SQL = f"""
