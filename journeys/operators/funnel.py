@@ -16,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from journeys.functions.columns import great_circle_km, over_threshold, parse_number, valid_point
+from journeys.functions.columns import (
+    great_circle_km,
+    over_threshold,
+    parse_number,
+    point_distance_km,
+    valid_point,
+)
 from journeys.profiles import OutcomeProfile
 
 
@@ -92,10 +98,9 @@ def session_rollup(funnel: DataFrame, profile: OutcomeProfile) -> DataFrame:
         _first_point("end_lon", "end_lat").alias("e"),
     )
     if profile.numeric_coordinates:
-        nums = [F.col(c) for c in ("s.lon", "s.lat", "e.lon", "e.lat")]
+        distance = point_distance_km("s", "e")
     else:
-        nums = [parse_number(F.col(c)) for c in ("s.lon", "s.lat", "e.lon", "e.lat")]
-    distance = great_circle_km(*nums)
+        distance = great_circle_km(*[parse_number(F.col(c)) for c in ("s.lon", "s.lat", "e.lon", "e.lat")])
     return rolled.select(
         "session",
         "fullvisitorid",

@@ -185,3 +185,19 @@ def test_hit_operators_accept_a_narrower_export(spark):
 
     rows = unnest_hits(narrow).collect()
     assert [(r.hitNumber, r.time, r.transactionId) for r in rows] == [(1, None, "T1")]
+
+
+def test_geo_point_and_point_distance(spark):
+    from journeys.functions.columns import geo_point, point_distance_km
+
+    df = spark.createDataFrame(
+        [(13.40, 52.50, 13.40, 52.55), (13.40, 91.0, 13.40, 52.55), (None, 52.5, 13.4, 52.5)],
+        "a double, b double, c double, d double",
+    )
+    rows = df.select(
+        geo_point("a", "b").alias("p"), point_distance_km(geo_point("a", "b"), geo_point("c", "d")).alias("km")
+    ).collect()
+    assert rows[0].p.lon == 13.40 and rows[0].p.lat == 52.50
+    assert rows[0].km == pytest.approx(5.560, abs=0.001)
+    assert rows[1].p is None and rows[1].km is None
+    assert rows[2].p is None and rows[2].km is None
