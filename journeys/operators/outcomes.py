@@ -7,7 +7,7 @@ normal and kept. The flags are never NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeys.functions.columns import delivered_by_status, delivered_with_dropoff, json_object, order_placed
@@ -115,3 +115,48 @@ def visitor_json_arrays(outcomes: DataFrame, columns: tuple[str, ...] = LOOKUP_C
     return grouped.select(
         "fullvisitorid", F.concat(F.lit("["), F.array_join(pieces, ","), F.lit("]")).alias("json")
     )
+
+
+def visitor_json_pages(
+    outcomes: DataFrame, page_size: int = 1000, columns: tuple[str, ...] = LOOKUP_COLUMNS
+) -> DataFrame:
+    """Each visitor's outcome objects as JSON arrays of at most ``page_size`` objects.
+
+    The same objects in the same order as :func:`visitor_json_arrays`, cut
+    into pages so no row grows with a visitor's activity. Concatenating a
+    visitor's pages in page order gives that visitor's full array. Identical
+    objects are counted first; a running sum over the visitor's distinct
+    objects, in text order, gives each object's positions, and its copies
+    are spread over the pages those positions fall in.
+
+    Columns: fullvisitorid, page (from 0), objects, json.
+    """
+    size = int(page_size)
+    objects = outcomes.select("fullvisitorid", json_object(*columns).alias("obj"))
+    counted = objects.groupBy("fullvisitorid", "obj").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("fullvisitorid").orderBy("obj").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumn("end", F.sum("n").over(order)).withColumn("start", F.col("end") - F.col("n"))
+    pages = placed.select(
+        "fullvisitorid",
+        "obj",
+        "start",
+        "end",
+        F.explode(
+            F.sequence(F.floor(F.col("start") / size), F.floor((F.col("end") - 1) / size))
+        ).alias("page"),
+    )
+    copies = F.least(F.col("end"), (F.col("page") + 1) * size) - F.greatest(F.col("start"), F.col("page") * size)
+    pieces = pages.select(
+        "fullvisitorid", "page", "obj", copies.alias("copies"), F.array_repeat("obj", copies.cast("int")).alias("rep")
+    )
+    grouped = pieces.groupBy("fullvisitorid", "page").agg(
+        F.array_sort(F.collect_list(F.struct("obj", "rep"))).alias("parts"),
+        F.sum("copies").cast("long").alias("objects"),
+    )
+    text = F.array_join(F.transform(F.col("parts"), lambda x: F.array_join(x["rep"], ",")), ",")
+    return grouped.select(
+        "fullvisitorid",
+        F.col("page").cast("long").alias("page"),
+        "objects",
+        F.concat(F.lit("["), text, F.lit("]")).alias("json"),
+    )

@@ -92,6 +92,15 @@ def visitor_outcomes_json(spark: SparkSession, folder: str) -> DataFrame:
     return oc.visitor_json_arrays(session_outcomes_lookup_all(spark, folder))
 
 
+def visitor_outcome_pages(spark: SparkSession, folder: str, page_size: int = 1000) -> DataFrame:
+    """Per visitor, the lookup outcome objects as JSON pages of at most ``page_size`` objects.
+
+    Serves the same answers as :func:`visitor_outcomes_json` with every row
+    bounded, however many sessions a visitor (such as a monitoring bot) has.
+    """
+    return oc.visitor_json_pages(session_outcomes_lookup_all(spark, folder), page_size)
+
+
 def visitor_request_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged request with the visitor's JSON array, or ``[]``.
 

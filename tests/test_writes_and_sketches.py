@@ -178,3 +178,18 @@ def test_catalog_tables_feed_the_same_operators(spark, odd):
     by_name = warehouse_outcomes(read_catalog_table(spark, "export_view"), read_catalog_table(spark, "orders_view"))
     by_path = outcomes.session_outcomes_warehouse(spark, odd)
     assert Counter(map(tuple, by_name.collect())) == Counter(map(tuple, by_path.collect()))
+
+
+@pytest.mark.parametrize("page_size", [1, 2, 7])
+def test_visitor_pages_join_back_to_the_full_arrays(spark, odd, page_size):
+    full = {r.fullvisitorid: r.json for r in outcomes.visitor_outcomes_json(spark, odd).collect()}
+    pages: dict = {}
+    for r in outcomes.visitor_outcome_pages(spark, odd, page_size).collect():
+        assert 1 <= r.objects <= page_size
+        pages.setdefault(r.fullvisitorid, []).append((r.page, r.json))
+    assert set(pages) == set(full)
+    for visitor, parts in pages.items():
+        parts.sort()
+        assert [p for p, _ in parts] == list(range(len(parts)))
+        joined = ",".join(text[1:-1] for _, text in parts)
+        assert "[" + joined + "]" == full[visitor], visitor
