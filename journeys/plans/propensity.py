@@ -16,7 +16,7 @@ session is then scored.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -100,18 +100,12 @@ def _pipeline() -> Pipeline:
     )
 
 
-def order_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every session with its probability of placing an order.
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return early_session_features(session_export(spark, folder)).withColumn("held_out", held_out(F.col("session")))
 
-    Columns: session, fullvisitorid, held_out (not used for fitting), label
-    (1.0 if the session ordered), probability and prediction.
-    """
-    features = early_session_features(session_export(spark, folder)).withColumn(
-        "held_out", held_out(F.col("session"))
-    )
-    model = _pipeline().fit(features.where(~F.col("held_out")))
-    scored = model.transform(features)
-    return scored.select(
+
+def _scores(model: PipelineModel, features: DataFrame) -> DataFrame:
+    return model.transform(features).select(
         "session",
         "fullvisitorid",
         "held_out",
@@ -121,6 +115,28 @@ def order_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fit_order_propensity(spark: SparkSession, folder: str, model_path: str | None = None) -> PipelineModel:
+    """Fit the model on the training sessions; save it to ``model_path`` when given."""
+    model = _pipeline().fit(_features(spark, folder).where(~F.col("held_out")))
+    if model_path is not None:
+        model.write().overwrite().save(model_path)
+    return model
+
+
+def score_order_propensity(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Score every session of ``folder`` with a model saved by :func:`fit_order_propensity`."""
+    return _scores(PipelineModel.load(model_path), _features(spark, folder))
+
+
+def order_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every session with its probability of placing an order.
+
+    Columns: session, fullvisitorid, held_out (not used for fitting), label
+    (1.0 if the session ordered), probability and prediction.
+    """
+    return _scores(fit_order_propensity(spark, folder), _features(spark, folder))
+
+
 def held_out_auc(scored: DataFrame) -> float:
     """Area under the ROC curve on the held-out sessions of a scored table."""
     test = scored.where("held_out").select("label", F.col("probability").alias("rawPrediction"))

@@ -28,3 +28,17 @@ def test_held_out_auc(spark, data_dir, folder_name):
 def test_features_ignore_order_fields(spark, data_dir):
     features = early_session_features(session_export(spark, os.path.join(data_dir, "odd")))
     assert not any("transaction" in c.lower() or "confirmation" in c.lower() for c in features.columns)
+
+
+def test_saved_model_scores_the_same(spark, data_dir, scratch_dir):
+    import tempfile
+
+    from journeys.plans.propensity import fit_order_propensity, score_order_propensity
+
+    folder = os.path.join(data_dir, "odd")
+    path = os.path.join(tempfile.mkdtemp(prefix="model-", dir=scratch_dir), "propensity")
+    fit_order_propensity(spark, folder, path)
+    saved = {r.session: r.probability for r in score_order_propensity(spark, folder, path).collect()}
+    fresh = {r.session: r.probability for r in order_propensity_model(spark, folder).collect()}
+    assert saved.keys() == fresh.keys()
+    assert all(abs(saved[k] - fresh[k]) < 1e-9 for k in saved)
