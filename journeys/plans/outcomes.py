@@ -122,17 +122,19 @@ def outcome_json_rows(spark: SparkSession, folder: str) -> DataFrame:
     return oc.outcome_json_rows(session_outcomes_warehouse(spark, folder))
 
 
-def write_session_outcomes(spark: SparkSession, folder: str, path: str) -> None:
+def write_session_outcomes(spark: SparkSession, folder: str, path: str, mode: str = "errorifexists") -> None:
     """Write the warehouse outcome rows as a Parquet table (inputs read with declared schemas)."""
-    write_table(session_outcomes_warehouse(spark, folder), path)
+    write_table(session_outcomes_warehouse(spark, folder), path, mode=mode)
 
 
-def write_outcome_json_rows(spark: SparkSession, folder: str, path: str) -> None:
+def write_outcome_json_rows(spark: SparkSession, folder: str, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per line, one line per warehouse outcome row, into the folder ``path``."""
-    write_json_lines(outcome_json_rows(spark, folder), path, text_column="json")
+    write_json_lines(outcome_json_rows(spark, folder), path, text_column="json", mode=mode)
 
 
-def write_visitor_outcomes_json(spark: SparkSession, folder: str, path: str, files: int | None = None) -> None:
+def write_visitor_outcomes_json(
+    spark: SparkSession, folder: str, path: str, files: int | None = None, mode: str = "errorifexists"
+) -> None:
     """Write the per-visitor JSON table laid out for lookups by visitor id.
 
     Rows are range-partitioned and sorted by ``fullvisitorid``, so each file
@@ -144,7 +146,7 @@ def write_visitor_outcomes_json(spark: SparkSession, folder: str, path: str, fil
         table = table.repartitionByRange(files, "fullvisitorid")
     else:
         table = table.repartitionByRange("fullvisitorid")
-    write_table(table.sortWithinPartitions("fullvisitorid"), path)
+    write_table(table.sortWithinPartitions("fullvisitorid"), path, mode=mode)
 
 
 def lookup_visitor_json(spark: SparkSession, path: str, visitor_id: str) -> str:

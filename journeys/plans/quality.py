@@ -99,11 +99,13 @@ def split_session_export(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     return clean, quarantine
 
 
-def write_session_export_validation(spark: SparkSession, folder: str, clean_path: str, quarantine_path: str) -> DataFrame:
+def write_session_export_validation(
+    spark: SparkSession, folder: str, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Write clean rows and quarantined rows to their tables; return the rule summary."""
     clean, quarantine = split_session_export(spark, folder)
-    write_table(clean, clean_path)
-    write_table(quarantine, quarantine_path)
+    write_table(clean, clean_path, mode=mode)
+    write_table(quarantine, quarantine_path, mode=mode)
     return session_export_validation(spark, folder)
 
 
@@ -163,14 +165,14 @@ def backend_orders_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_backend_orders_validation(
-    spark: SparkSession, folder: str, clean_path: str, quarantine_path: str
+    spark: SparkSession, folder: str, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
 ) -> DataFrame:
     """Write clean and quarantined backend rows; return the rule summary."""
     flagged = _order_flags(spark, folder)
     columns = backend_orders(spark, folder).columns
     tagged = flagged.select(*columns, _rule_list({r: F.col(r) for r in ORDER_RULES}).alias("broken_rules"))
-    write_table(tagged.where(F.size("broken_rules") == 0).select(*columns), clean_path)
-    write_table(tagged.where(F.size("broken_rules") > 0), quarantine_path)
+    write_table(tagged.where(F.size("broken_rules") == 0).select(*columns), clean_path, mode=mode)
+    write_table(tagged.where(F.size("broken_rules") > 0), quarantine_path, mode=mode)
     return backend_orders_validation(spark, folder)
 
 

@@ -1,7 +1,10 @@
 """Writing results.
 
 All writes go through the DataFrame writer so they run on the executors;
-nothing is gathered on the driver. Paths come from the caller.
+nothing is gathered on the driver. Paths come from the caller. Writers refuse
+to replace an existing table unless the caller asks for ``mode="overwrite"``;
+only :func:`overwrite_partitions` replaces data by design, and only the
+partitions present in its input.
 """
 
 from __future__ import annotations
@@ -15,11 +18,15 @@ def write_table(
     df: DataFrame,
     path: str,
     *,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> None:
-    """Write ``df`` as a Parquet (or other format) table at ``path``."""
+    """Write ``df`` as a Parquet (or other format) table at ``path``.
+
+    By default an existing table at ``path`` is an error; pass ``mode``
+    (``"overwrite"`` or ``"append"``) to replace or extend it.
+    """
     writer = df.write.mode(mode).format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -40,7 +47,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def write_json_lines(df: DataFrame, path: str, *, text_column: str | None = None) -> None:
+def write_json_lines(
+    df: DataFrame, path: str, *, text_column: str | None = None, mode: str = "errorifexists"
+) -> None:
     """Write one JSON object per line into the folder ``path``.
 
     With ``text_column`` the column already holds JSON text and is written as is;
@@ -48,9 +57,9 @@ def write_json_lines(df: DataFrame, path: str, *, text_column: str | None = None
     fields out.
     """
     if text_column is not None:
-        df.select(text_column).write.mode("overwrite").text(path)
+        df.select(text_column).write.mode(mode).text(path)
     else:
-        df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+        df.write.mode(mode).option("ignoreNullFields", "true").json(path)
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:
