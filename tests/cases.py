@@ -1,4 +1,7 @@
-"""Builders for small hand-written session exports used by the tests."""
+"""Builders for small hand-written session exports used by the tests.
+
+Every visitor, hit and order built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

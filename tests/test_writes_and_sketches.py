@@ -51,6 +51,7 @@ def test_order_validation_writes_clean_and_quarantine(spark, odd, scratch_dir):
 
 def test_strict_read_fails_on_missing_column(spark, scratch_dir):
     folder = tempfile.mkdtemp(prefix="broken-", dir=scratch_dir)
+    # A made-up backend table missing most of its declared columns.
     spark.createDataFrame([(1, "x")], "backendOrderId bigint, frontendOrderId string").write.parquet(
         os.path.join(folder, "backend_orders.parquet")
     )
