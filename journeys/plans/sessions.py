@@ -122,19 +122,16 @@ FROM s GROUP BY 1
 
 
 def hits_per_session_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions by their number of distinct non-NULL hit numbers (0 for sessions without hits)."""
-    sessions = session_export(spark, folder).where(session_key().isNotNull())
-    keyed = sessions.select(session_key().alias("session"), "hit")
-    # Distinct (session, hitNumber) pairs, then a count per session; sessions
-    # with no hit at all are added back with 0 through the outer join.
-    hit_numbers = keyed.select("session", F.explode("hit.hitNumber").alias("hitNumber")).where(
-        F.col("hitNumber").isNotNull()
-    )
-    counts = hit_numbers.groupBy("session").agg(F.count_distinct("hitNumber").alias("hits"))
-    all_sessions = keyed.select("session").distinct()
-    per_session = all_sessions.join(counts, "session", "left").select(
-        F.coalesce("hits", F.lit(0)).cast("long").alias("hits")
-    )
+    """Sessions by their number of distinct non-NULL hit numbers (0 for sessions without hits).
+
+    The outer explode gives every row at least one (possibly NULL) hit
+    number, so sessions without hits are counted with 0 and no join is needed.
+    """
+    sessions = session_export(spark, folder)
+    hit_numbers = sessions.select(
+        session_key().alias("session"), F.explode_outer("hit.hitNumber").alias("hitNumber")
+    ).where(F.col("session").isNotNull())
+    per_session = hit_numbers.groupBy("session").agg(F.count_distinct("hitNumber").alias("hits"))
     return per_session.groupBy("hits").agg(F.count(F.lit(1)).alias("sessions"))
 
 
