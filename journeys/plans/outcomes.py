@@ -284,18 +284,20 @@ def delivered_dropoffs(orders: DataFrame) -> DataFrame:
     )
 
 
-def delivery_destination_match(
-    spark: SparkSession, folder: str, threshold_km: float = 2.0
-) -> DataFrame:
-    """For delivered orders with a valid drop-off, distance from the checkout point to it."""
-    rollup = oc.rollup_for(session_export(spark, folder), WAREHOUSE)
-    delivered = delivered_dropoffs(backend_orders(spark, folder))
+def destination_matches(rollup: DataFrame, orders: DataFrame, threshold_km: float = 2.0) -> DataFrame:
+    """Rolled-up sessions joined to their delivered orders with a valid drop-off, and the distance.
+
+    Keeps ``application_type`` so reports can group by platform without
+    rebuilding the rollup.
+    """
+    delivered = delivered_dropoffs(orders)
     keyed = rollup.where(F.col("transactionId").isNotNull())
     matched = keyed.join(delivered, keyed["transactionId"] == delivered["frontendOrderId"], "inner")
     km = great_circle_km("end_lon", "end_lat", "dropoff_lon", "dropoff_lat")
     return matched.select(
         "session",
         "fullvisitorid",
+        "application_type",
         "backendOrderId",
         "end_lon",
         "end_lat",
@@ -307,6 +309,14 @@ def delivery_destination_match(
     )
 
 
+def delivery_destination_match(
+    spark: SparkSession, folder: str, threshold_km: float = 2.0
+) -> DataFrame:
+    """For delivered orders with a valid drop-off, distance from the checkout point to it."""
+    rollup = oc.rollup_for(session_export(spark, folder), WAREHOUSE)
+    return destination_matches(rollup, backend_orders(spark, folder), threshold_km).drop("application_type")
+
+
 def approx_shift_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of the browse-to-checkout distance, per platform.
 
@@ -381,14 +391,13 @@ def location_change_by_stage(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_match_rates(spark: SparkSession, folder: str, threshold_km: float = 2.0) -> DataFrame:
     """Per platform and address-change flag: delivered orders, and how many reached the checkout point.
 
-    Built on :func:`delivery_destination_match`: ``orders`` counts its rows,
-    ``measured`` those with a checkout point, ``matched`` those whose drop-off
-    lies within ``threshold_km`` of it, and ``match_rate`` is matched over
-    measured (NULL when nothing could be measured).
+    Over the rows of :func:`delivery_destination_match`: ``orders`` counts
+    them, ``measured`` those with a checkout point, ``matched`` those whose
+    drop-off lies within ``threshold_km`` of it, and ``match_rate`` is matched
+    over measured (NULL when nothing could be measured).
     """
-    matches = delivery_destination_match(spark, folder, threshold_km).join(
-        session_rollup(spark, folder).select("session", "application_type"), "session", "left"
-    )
+    rollup = oc.rollup_for(session_export(spark, folder), WAREHOUSE)
+    matches = destination_matches(rollup, backend_orders(spark, folder), threshold_km)
     counts = matches.groupBy("application_type", "address_changed").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("dropoff_km").alias("measured"),
