@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeys.functions.columns import (
+    delivered_with_dropoff,
     great_circle_km,
+    order_placed,
     utc_date_from_epoch_seconds,
     valid_point,
     wkt_point_lat,
@@ -155,16 +157,27 @@ def lookup_visitor_json(spark: SparkSession, path: str, visitor_id: str) -> str:
     return rows[0]["json"] if rows else "[]"
 
 
-def _sessions_delivered(spark: SparkSession, folder: str):
-    """Warehouse rollup with one ``delivered`` flag per session (any matching delivered row)."""
-    rows = oc.outcome_rows(
-        oc.rollup_for(session_export(spark, folder), WAREHOUSE), backend_orders(spark, folder), WAREHOUSE
+def _sessions_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rollup with placed, changed and one ``delivered`` flag per session.
+
+    Backend rows are first reduced to one flag per frontend id (any row with
+    status 24 and a drop-off), so the join is unique on both sides and each
+    session counts once however many backend rows it has.
+    """
+    rollup = oc.rollup_for(session_export(spark, folder), WAREHOUSE)
+    delivered_ids = (
+        backend_orders(spark, folder)
+        .where(F.col("frontendOrderId").isNotNull())
+        .groupBy("frontendOrderId")
+        .agg(F.max(delivered_with_dropoff()).alias("delivered"))
     )
-    return rows.groupBy("session").agg(
-        F.max("fullvisitorid").alias("fullvisitorid"),
-        F.max("order_placed").alias("placed"),
-        F.max("address_changed").alias("changed"),
-        F.max("order_delivered").alias("delivered"),
+    joined = left_join_spreading_nulls(rollup, delivered_ids, "transactionId", "frontendOrderId", "session")
+    return joined.select(
+        "session",
+        "fullvisitorid",
+        order_placed().alias("placed"),
+        F.col("address_changed").alias("changed"),
+        F.coalesce(F.col("delivered"), F.lit(False)).alias("delivered"),
     )
 
 
