@@ -72,7 +72,8 @@ def visitor_outcomes_lookup(spark: SparkSession, folder: str, visitor_id: str |
     request is answered. :func:`visitor_response` turns the rows into the
     JSON array the endpoint returns.
     """
-    sessions = session_export(spark, folder)
+    # One visitor's rows are few after the pushed filter: no spreading needed.
+    sessions = session_export(spark, folder, spread=False)
     if visitor_id is not None:
         mine = filter_visitor(sessions, visitor_id)
     else:

@@ -411,7 +411,7 @@ def visitor_sessions(spark: SparkSession, folder: str, visitor_id: str | None =
     into the Parquet scan. Without one, the job answers the earliest logged
     lookup request (lowest ``request_id``), so it runs on the given tables.
     """
-    sessions = session_export(spark, folder)
+    sessions = session_export(spark, folder, spread=False)
     if visitor_id is not None:
         return filter_visitor(sessions, visitor_id)
     from journeys.sources.tables import visitor_requests
