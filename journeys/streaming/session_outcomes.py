@@ -101,14 +101,21 @@ def _empty_schema() -> str:
 
 
 def run_incremental(
-    spark: SparkSession, folder: str, root: str, through_day: str | None = None
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    through_day: str | None = None,
+    days_per_run: int | None = None,
 ) -> DataFrame:
-    """Take every export day not yet taken (up to ``through_day``, ``YYYY-MM-DD``) as one run.
-
-    Export days are UTC dates of ``exportTime``. The days a run takes are
-    recorded only after its outcome rows are written, with the run's number;
-    a run stopped midway is redone under the same number, which rewrites the
-    same partitions. Returns the current outcome table.
+    """Take the export days not yet taken (up to ``through_day``, ``YYYY-MM-DD``) as one run.
+
+    Export days are UTC dates of ``exportTime``, taken in date order. With
+    ``days_per_run`` a run takes at most that many of the earliest pending
+    days, so a long backlog is worked off in bounded batches by repeated
+    runs. The days a run takes are recorded only after its outcome rows are
+    written, with the run's number; a run stopped midway is redone under the
+    same number, which rewrites the same partitions. Returns the current
+    outcome table.
     """
     sessions = session_export(spark, folder)
     day = utc_date_from_timestamp("exportTime")
@@ -121,7 +128,10 @@ def run_incremental(
         pending = pending.join(done.select("day"), "day", "left_anti")
     # The list of export days is small (one entry per day), so it is brought
     # to the driver to number the run and record it.
-    days = [r["day"] for r in pending.orderBy("day").collect()]
+    ordered = pending.orderBy("day")
+    if days_per_run is not None:
+        ordered = ordered.limit(int(days_per_run))
+    days = [r["day"] for r in ordered.collect()]
     store = OutcomeStore(spark, root)
     if not days:
         return store.current()

@@ -121,3 +121,19 @@ def test_incremental_rerun_of_unrecorded_run(spark, data_dir, scratch_dir):
     store.apply_batch(rows, 2, read_table(spark, source, "backend_orders"))
     final = session_outcomes.run_incremental(spark, source, root)
     assert_same(final, source, session_outcomes.SESSION_OUTCOMES_INCREMENTAL_SQL)
+
+
+def test_incremental_backlog_in_bounded_runs(spark, data_dir, scratch_dir):
+    source = os.path.join(data_dir, "odd")
+    root = tempfile.mkdtemp(prefix="incremental-", dir=scratch_dir)
+    runs = 0
+    while True:
+        before = spark.read.parquet(f"{root}/days_done").count() if os.path.exists(f"{root}/days_done") else 0
+        table = session_outcomes.run_incremental(spark, source, root, days_per_run=30)
+        after = spark.read.parquet(f"{root}/days_done").count()
+        if after == before:
+            break
+        assert after - before <= 30
+        runs += 1
+    assert runs >= 3
+    assert_same(table, source, session_outcomes.SESSION_OUTCOMES_INCREMENTAL_SQL)
