@@ -499,3 +499,32 @@ SELECT value, resembles, CAST(count(*) AS BIGINT) AS entries, CAST(count(DISTINC
 FROM v WHERE resembles IN ('home', 'shop_list', 'checkout', 'order_confirmation') AND value <> resembles
 GROUP BY 1, 2
 """
+
+
+def ambiguous_platform_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose rows name two or more platforms, and the one the reports pick.
+
+    Outcome reports take a session's platform as the ``max`` of
+    ``operatingSystem`` over its rows. This lists the sessions where that
+    choice matters: ``platforms`` is the sorted set of distinct non-NULL
+    values (bounded by the handful of platform names), ``reported`` the
+    ``max``.
+    """
+    rows = session_export(spark, folder).select(
+        session_key().alias("session"), "fullvisitorid", "operatingSystem"
+    ).where(F.col("session").isNotNull())
+    grouped = rows.groupBy("session").agg(
+        F.max("fullvisitorid").alias("fullvisitorid"),
+        F.array_sort(F.collect_set("operatingSystem")).alias("platforms"),
+        F.max("operatingSystem").alias("reported"),
+    )
+    return grouped.where(F.size("platforms") >= 2)
+
+
+AMBIGUOUS_PLATFORM_SESSIONS_SQL = f"""
+SELECT {SESSION_KEY_SQL} AS session, max(fullvisitorid) AS fullvisitorid,
+       list_sort(list_distinct(list(operatingSystem) FILTER (WHERE operatingSystem IS NOT NULL))) AS platforms,
+       max(operatingSystem) AS reported
+FROM session_export WHERE {SESSION_KEY_SQL} IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT operatingSystem) >= 2
+"""

@@ -147,3 +147,21 @@ def test_result_survives_repartitioning(spark, inputs):
     a = sorted(tuple(r) for r in warehouse_outcomes(sessions, orders).collect())
     b = sorted(tuple(r) for r in warehouse_outcomes(sessions.repartition(7), orders.repartition(3)).collect())
     assert a == b
+
+
+def test_ambiguous_platform_sessions(spark, scratch_dir):
+    import os
+    import tempfile
+
+    from journeys.plans.sessions import ambiguous_platform_sessions
+
+    folder = tempfile.mkdtemp(prefix="platforms-", dir=scratch_dir)
+    rows = [
+        session_row("V1", [H()], os_name="iOS"),
+        session_row("V1", [H(2)], os_name="Android"),
+        session_row("V2", [H()], os_name="iOS"),
+        session_row("V2", [H()], os_name=None),
+    ]
+    sessions_df(spark, rows).write.parquet(os.path.join(folder, "session_export.parquet"))
+    out = ambiguous_platform_sessions(spark, folder).collect()
+    assert [(r.fullvisitorid, r.platforms, r.reported) for r in out] == [("V1", ["Android", "iOS"], "iOS")]
