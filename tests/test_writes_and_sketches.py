@@ -194,3 +194,15 @@ def test_visitor_pages_join_back_to_the_full_arrays(spark, odd, page_size):
         assert [p for p, _ in parts] == list(range(len(parts)))
         joined = ",".join(text[1:-1] for _, text in parts)
         assert "[" + joined + "]" == full[visitor], visitor
+
+
+def test_flagship_plan_shape(spark, odd):
+    plan = _executed_plan(outcomes.session_outcomes_warehouse(spark, odd))
+    keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    by_session = [line for line in keyed if "hashpartitioning(session" in line]
+    # One exchange at hit grain, one at session grain; the order join may add
+    # at most two more when it is not broadcast.
+    assert len(by_session) == 2, by_session
+    assert len(keyed) <= 4, keyed
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert unwanted not in plan
