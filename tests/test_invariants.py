@@ -68,3 +68,15 @@ def test_orders_without_session_and_hits_to_orders_partition_backend(spark, fold
     matched_ids = orders.hits_to_orders(spark, folder).select("backendOrderId").distinct().count()
     unmatched = orders.orders_without_session(spark, folder).count()
     assert matched_ids + unmatched == backend.count()
+
+
+def test_single_visitor_lookup_equals_its_share_of_all(spark, folder):
+    from collections import Counter
+
+    everyone = outcomes.session_outcomes_lookup_all(spark, folder)
+    top = sessions.top_visitors_by_sessions(spark, folder, k=3).collect()
+    visitors = [r.fullvisitorid for r in top] + [everyone.orderBy("fullvisitorid").first().fullvisitorid]
+    for visitor in visitors + [" " + visitors[0]]:
+        mine = outcomes.visitor_outcomes_lookup(spark, folder, visitor)
+        share = everyone.where(F.col("fullvisitorid") == F.lit(visitor))
+        assert Counter(map(tuple, mine.collect())) == Counter(map(tuple, share.collect())), visitor
