@@ -422,6 +422,31 @@ def delivery_match_rates(spark: SparkSession, folder: str, threshold_km: float =
     )
 
 
+def coordinate_shift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform, how the checkout point deviates from the first browsing point.
+
+    Over warehouse rollup sessions with both points: mean signed and mean
+    absolute change of latitude and longitude (degrees, end minus start),
+    mean and maximum great-circle distance, and how many moved more than the
+    2 km threshold.
+    """
+    rollup = session_rollup(spark, folder).where(
+        F.col("start_lon").isNotNull() & F.col("end_lon").isNotNull()
+    )
+    d_lat = F.col("end_lat") - F.col("start_lat")
+    d_lon = F.col("end_lon") - F.col("start_lon")
+    return rollup.groupBy("application_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(d_lat).alias("mean_dlat"),
+        F.avg(d_lon).alias("mean_dlon"),
+        F.avg(F.abs(d_lat)).alias("mean_abs_dlat"),
+        F.avg(F.abs(d_lon)).alias("mean_abs_dlon"),
+        F.avg("distance_km").alias("mean_km"),
+        F.max("distance_km").alias("max_km"),
+        F.count(F.when(F.col("address_changed"), 1)).alias("changed"),
+    )
+
+
 # --- DuckDB statements of the same results ----------------------------------
 
 _PIVOT_WAREHOUSE_SQL = f"""
@@ -715,3 +740,13 @@ SELECT r.application_type, m.address_changed, CAST(count(*) AS BIGINT) AS orders
 FROM m LEFT JOIN r ON r.session = m.session
 GROUP BY 1, 2
 """
+
+COORDINATE_SHIFT_SUMMARY_SQL = f"""{WAREHOUSE_CTES_SQL}
+SELECT application_type, CAST(count(*) AS BIGINT) AS sessions,
+       avg(end_lat - start_lat) AS mean_dlat, avg(end_lon - start_lon) AS mean_dlon,
+       avg(abs(end_lat - start_lat)) AS mean_abs_dlat, avg(abs(end_lon - start_lon)) AS mean_abs_dlon,
+       avg(distance_km) AS mean_km, max(distance_km) AS max_km,
+       CAST(count(*) FILTER (WHERE distance_km > 2) AS BIGINT) AS changed
+FROM srollup WHERE start_lon IS NOT NULL AND end_lon IS NOT NULL
+GROUP BY 1
+"""
