@@ -19,8 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from journeys.llm.common import join_spread
+
 #: Queries that are searched together.
 QUERY_BLOCK = 4096
+#: Shares that the shards are dealt over, each with its own copy of the queries.
+SHARES = 64
 #: Terms added between two looks at which vectors are still competitive.
 STEP = 8
 PACKED = "ids binary, width int, terms binary"
@@ -44,7 +48,9 @@ def unpack(ids: bytes, width: int, terms: bytes) -> tuple[np.ndarray, np.ndarray
     return numbers, np.frombuffer(terms, np.int64).reshape(width, len(numbers))
 
 
-def search(query: np.ndarray, own: int, ids: np.ndarray, terms: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def search(
+    query: np.ndarray, own: int, ids: np.ndarray, terms: np.ndarray, bounds: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k best vectors for one query, without its own; ties go to smaller ids.
 
     ``bounds`` has the least and the greatest value of each term in the shard.
@@ -118,7 +124,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     shards = candidates.where(usable).select(F.col("vec_id").cast("bigint").alias("vec_id"), "vector")
     shards = shards.mapInArrow(pack_shards, PACKED)
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    found = shards.select("*", every).join(packed, "block").drop("block")
+    found = join_spread(shards.select("*", every), packed, "block", "inner", salts=SHARES)
+    found = found.select("ids", "width", "terms", "query_ids", "query_width", "query_terms")
     found = found.mapInArrow(search_shards, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score")
