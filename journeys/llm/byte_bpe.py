@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import re
 from functools import lru_cache
@@ -35,7 +36,7 @@ SPACE = re.compile(r" (?=\S)")
 MAX_STATES = 250_000
 #: Above every rank.
 NEVER = 1 << 62
-MAX_WORDS = 250_000
+MAX_WORDS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -180,19 +181,21 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT) -> None:
         self.split = regex.compile(split)
         self.transducer = Transducer(ranks)
+        self.older: dict[str, bytes] = {}
 
     def part(self, part: str) -> bytes:
         return b"".join([self.transducer.encode(word.encode()) for word in self.split.findall(part)])
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.part(" " + word)
+        ids = self.older.get(word) or self.part(" " + word)
         if len(word) < 100:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if len(self) > MAX_WORDS:
+        if len(self) > MAX_WORDS:  # words still in use come back from the older ones
+            self.older = dict(self)
             self.clear()
         first, *words = SPACE.split(text)
         return self.part(first) + b"".join(map(self.__getitem__, words))
@@ -229,11 +232,16 @@ def encode(text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks_path)
-        found = [encoder.encode(t.as_py() or "") for t in texts]
+        gc.disable()  # it would scan all states again and again
+        try:
+            found = [encoder.encode(t.as_py() or "") for t in texts]
+        finally:
+            gc.enable()
         offsets = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
-    return ids(text)
+    # Not to be repeated for each use of the column.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks_path: str, block: int = 1 << 16) -> Column:
