@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from journeys.llm.common import checkpointed, whole_row
 
 #: Documents that a model is fitted on, chosen evenly from all labelled ones.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 4_000
 #: Words, and n-grams of each length, that a model keeps.
 MODEL_ENTRIES = 20_000
 LONGEST = 5
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
-#: Scores that each Python worker remembers.
-REMEMBERED = 100_000
+#: Words whose scores a task remembers.
+REMEMBERED = 200_000
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -39,19 +39,26 @@ def grams(word: str, length: int) -> list[str]:
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of (lang, length, gram) in batches of (lang, text); whole words have length 0."""
+    """Counts of (lang, length, gram) in batches of (lang, text).
+
+    Whole words have length 0. N-grams are counted once for each different word
+    of a batch, as they stand in for words that are rare.
+    """
     for batch in batches:
-        words: Counter = Counter()
+        languages: dict[str, Counter] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words.update((lang, word) for word in WORD.findall((text or "").lower()))
-        counts: Counter = Counter({(lang, 0, word): n for (lang, word), n in words.items()})
-        for (lang, word), n in words.items():
-            for length in range(1, LONGEST + 1):
-                for gram in grams(word[:100], length):
-                    counts[lang, length, gram] += n
-        columns = list(zip(*counts)) or [(), (), ()]
-        arrays = [pa.array(c, t) for c, t in zip((*columns, counts.values()), (pa.string(), pa.int32(), pa.string(), pa.int64()))]
-        yield pa.record_batch(arrays, ["lang", "length", "gram", "n"])
+            languages.setdefault(lang, Counter()).update(WORD.findall((text or "").lower()))
+        for lang, words in languages.items():
+            for length in range(LONGEST + 1):
+                found = Counter(g for word in words for g in grams(word[:100], length)) if length else words
+                yield pa.record_batch(
+                    {
+                        "lang": pa.array([lang] * len(found), pa.string()),
+                        "length": pa.array([length] * len(found), pa.int32()),
+                        "gram": pa.array(found.keys(), pa.string()),
+                        "n": pa.array(found.values(), pa.int64()),
+                    }
+                )
 
 
 @dataclass
@@ -61,7 +68,6 @@ class Model:
     languages: list[str]
     rows: dict[tuple[int, str], int]
     scores: np.ndarray
-    remembered: dict[str, np.ndarray | None] = field(default_factory=dict)
 
     def word(self, word: str) -> np.ndarray | None:
         """Scores of a word, from itself or from its longest known n-grams; None if nothing is known."""
@@ -72,25 +78,36 @@ class Model:
                 return self.scores[found].mean(axis=0)
         return None
 
+
+class Scorer(dict):
+    """Predicts languages; maps words that it has met to their row in ``scores``, or to 0 if nothing is known."""
+
+    def __init__(self, model: Model) -> None:
+        self.model = model
+        self.scores = np.zeros((REMEMBERED + 1, len(model.languages)), np.float32)
+
+    def __missing__(self, word: str) -> int:
+        scores = self.model.word(word)
+        self[word] = at = 0 if scores is None else len(self) + 1
+        if at:
+            self.scores[at] = scores
+        return at
+
     def predict(self, text: str | None) -> tuple[str, float, int]:
         """Language, its probability, and how many words of the text the model knew something about."""
-        words = Counter(WORD.findall((text or "").lower()))
-        if not words or not self.languages:
+        words = WORD.findall((text or "").lower())
+        if not words or not self.model.languages:
             return UNKNOWN, 0.0, 0
-        if len(self.remembered) > REMEMBERED:
-            self.remembered.clear()
-        total, known = np.zeros(len(self.languages)), 0
-        for word, n in words.items():
-            if word not in self.remembered:
-                self.remembered[word] = self.word(word)
-            if (scores := self.remembered[word]) is not None:
-                total += n * scores
-                known += n
+        total, known = np.zeros(len(self.model.languages)), 0
+        for start in range(0, len(words), REMEMBERED // 2):
+            block = words[start : start + REMEMBERED // 2]
+            if len(self) + len(block) > REMEMBERED:
+                self.clear()
+            rows = np.fromiter(map(self.__getitem__, block), np.int64, len(block))
+            total += self.scores[rows].sum(axis=0, dtype=float)
+            known += np.count_nonzero(rows)
         odds = np.exp(total - total.max())
-        return self.languages[int(odds.argmax())], float(odds.max() / odds.sum()), known
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"remembered": {}}
+        return self.model.languages[int(odds.argmax())], float(odds.max() / odds.sum()), int(known)
 
 
 def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, entries: int = MODEL_ENTRIES) -> Model:
@@ -120,6 +137,12 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, entries: int =
     return Model(languages, {(row.length, row.gram): at for at, row in enumerate(kept)}, counts)
 
 
+def scored(scorer: Scorer, texts: pa.Array) -> pa.Array:
+    found = [scorer.predict(t.as_py()) for t in texts]
+    columns = [pa.array([f[at] for f in found], t) for at, t in enumerate((pa.string(), pa.float64(), pa.int64()))]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "known_words"])
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Columns of ``docs`` in the struct ``row``, with ``lang_pred``, ``score`` and ``known_words``.
 
@@ -128,9 +151,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, known_words bigint")
-    def predicted(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t.as_py()) for t in texts]
-        columns = [pa.array([f[at] for f in found], t) for at, t in enumerate((pa.string(), pa.float64(), pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "known_words"])
+    def predicted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Scorer(shared.value)
+        for batch in texts:
+            yield scored(scorer, batch)
 
     return docs.select(whole_row(), predicted("text").alias("found")).select("row", "found.*")
