@@ -72,7 +72,7 @@ def great_circle_km(
 ) -> Column:
     """Great-circle distance on a sphere, by the haversine formula.
 
-    NULL if any coordinate is NULL, exactly 0 for equal points, and never NaN:
+    NULL if any coordinate is NULL or not finite, exactly 0 for equal points, and never NaN:
     the inner term is clamped into [0, 1] with ``when`` (``least`` would turn a
     NULL into 1 and a missing point into half the globe).
     """
@@ -80,7 +80,7 @@ def great_circle_km(
     d_phi = phi2 - phi1
     d_lambda = F.radians(col_of(lon2)) - F.radians(col_of(lon1))
     a = F.pow(F.sin(d_phi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(d_lambda / 2), 2)
-    clamped = F.when(a > 1.0, F.lit(1.0)).when(a < 0.0, F.lit(0.0)).otherwise(a)
+    clamped = F.when(F.isnan(a), F.lit(None)).when(a > 1.0, F.lit(1.0)).when(a < 0.0, F.lit(0.0)).otherwise(a)
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(clamped))
 
 

@@ -92,9 +92,12 @@ def orders_without_session(orders: DataFrame, sessions: DataFrame) -> DataFrame:
 
     The hit ids are made distinct (partial aggregation before the exchange) and
     used in an anti join, so hot ids on the hit side never pile up in one task.
+    Orders without an id stay out of the join, where they would share one key.
     """
     ids = hit_transaction_ids(sessions).select(F.col("transactionId").alias("tid")).distinct()
-    return orders.join(ids, orders["frontendOrderId"] == ids["tid"], "left_anti").select(
+    with_id = orders.where(F.col("frontendOrderId").isNotNull())
+    unmatched = with_id.join(ids, F.col("frontendOrderId") == F.col("tid"), "left_anti")
+    return unmatched.unionByName(orders.where(F.col("frontendOrderId").isNull())).select(
         "backendOrderId", "frontendOrderId", "status_id", "orderTimestamp"
     )
 

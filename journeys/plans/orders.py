@@ -193,20 +193,19 @@ FROM v JOIN b ON b.frontendOrderId = v.tid GROUP BY 1
 def request_volume_report(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per UTC day, distinct ids, and the share asking for unknown or malformed ids.
 
-    Known visitor ids are made distinct before the join (partial aggregation),
-    so the join's right side is unique per id.
+    Requests are counted per day and id before the join, and known visitor ids
+    are made distinct, so an id that is asked for again and again is joined once a day.
     """
     requests = visitor_requests(spark, folder)
     known = session_export(spark, folder).select(F.col("fullvisitorid").alias("known_id")).distinct()
-    flagged = ops.left_join_spreading_nulls(requests, known, "fullvisitorid", "known_id", "request_id").select(
-        utc_date_from_timestamp("requested_at").alias("request_date"),
-        "fullvisitorid",
-        F.col("known_id").isNull().alias("unanswered"),
+    per_id = requests.groupBy(utc_date_from_timestamp("requested_at").alias("request_date"), "fullvisitorid").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    flagged = per_id.join(known, F.col("fullvisitorid") == F.col("known_id"), "left")
     per_day = flagged.groupBy("request_date").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("fullvisitorid").alias("distinct_ids"),
-        F.count(F.when(F.col("unanswered"), 1)).alias("unanswered"),
+        F.sum("n").alias("requests"),
+        F.count("fullvisitorid").alias("distinct_ids"),
+        F.sum(F.when(F.col("known_id").isNull(), F.col("n")).otherwise(0)).alias("unanswered"),
     )
     return per_day.withColumn("unanswered_share", F.col("unanswered") / F.col("requests"))
 

@@ -72,8 +72,7 @@ def visitor_outcomes_lookup(spark: SparkSession, folder: str, visitor_id: str |
     request is answered. :func:`visitor_response` turns the rows into the
     JSON array the endpoint returns.
     """
-    # One visitor's rows are few after the pushed filter: no spreading needed.
-    sessions = session_export(spark, folder, spread=False)
+    sessions = session_export(spark, folder)
     if visitor_id is not None:
         mine = filter_visitor(sessions, visitor_id)
     else:
@@ -185,7 +184,7 @@ def _sessions_delivered(spark: SparkSession, folder: str) -> DataFrame:
 def outcome_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of the visit start: qualifying sessions, placed, changed, delivered."""
     per_session = _sessions_delivered(spark, folder)
-    start = F.substring(F.col("session"), F.length("fullvisitorid") + 1, 1_000_000).cast("long")
+    start = F.substring("session", F.length("fullvisitorid") + 1, F.length("session")).cast("long")
     return per_session.groupBy(utc_date_from_epoch_seconds(start).alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count(F.when(F.col("placed"), 1)).alias("placed"),

@@ -212,7 +212,7 @@ def write_deduplicated_export(spark: SparkSession, folder: str, out_path: str) -
     visitor-id ranges: a later single-visitor read skips most of them by
     their statistics.
     """
-    rows = deduplicate_export(spark, folder).sortWithinPartitions("date", "fullvisitorid")
+    rows = deduplicate_export(spark, folder).hint("rebalance", "date").sortWithinPartitions("date", "fullvisitorid")
     overwrite_partitions(rows, out_path, ["date"])
 
 

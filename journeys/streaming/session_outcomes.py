@@ -17,6 +17,7 @@ after a failure rewrites the same files: nothing is lost or doubled.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,7 +137,10 @@ def run_incremental(
     if not days:
         return store.current()
     run = 1 + (done.agg(F.max("run")).first()[0] if done is not None else 0)
-    rows = sessions.where(day.isin(days))
+    # The range of export times reaches the Parquet scan; the list of days does not.
+    first, after = (F.lit(str(d)).cast("timestamp_ntz") for d in (min(days), max(days) + dt.timedelta(days=1)))
+    in_range = (F.col("exportTime") >= first) & (F.col("exportTime") < after)
+    rows = sessions.where(in_range & day.isin(days))
     store.apply_batch(rows, run, backend_orders(spark, folder))
     marks = spark.createDataFrame([(d, run) for d in days], "day date, run long")
     marks.write.mode("append").parquet(done_path)

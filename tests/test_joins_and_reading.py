@@ -1,11 +1,15 @@
-"""Join and read helpers: exact left joins with spread NULL keys, and input spreading."""
+"""Join and read helpers: exact left joins with spread NULL keys; reading; distances."""
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from journeys.functions.columns import great_circle_km
 from journeys.operators.orders import left_join_spreading_nulls
-from journeys.sources.tables import spread_small_input
+from journeys.sources.tables import session_export
 
 
 def test_spread_nulls_equals_plain_left_join_even_against_stand_in_keys(spark):
@@ -26,11 +30,11 @@ def test_spread_nulls_equals_plain_left_join_even_against_stand_in_keys(spark):
     assert spread.where("session = 's2'").first()["backendOrderId"] is None
 
 
-def test_spread_small_input_only_when_too_few_partitions(spark):
-    wanted = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(wanted * 2)
-    assert spread_small_input(spark, many) is many
-    few = spark.range(1000).coalesce(1)
-    spread = spread_small_input(spark, few)
-    assert spread.rdd.getNumPartitions() == wanted
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+def test_reading_the_export_does_not_shuffle_it(spark, data_dir):
+    export = session_export(spark, os.path.join(data_dir, "sf0.001"))
+    assert "Exchange" not in export._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distance_to_an_infinite_coordinate_is_null(spark):
+    row = spark.range(1).select(great_circle_km(F.lit(float("inf")), F.lit(1.0), F.lit(2.0), F.lit(3.0))).first()
+    assert row[0] is None
