@@ -113,16 +113,17 @@ class PageLines(HTMLParser):
 
 
 def content_regions(lines: list[tuple[str, int, int, bool]]) -> set[int]:
-    """The regions with lines whose smoothed text-to-tag ratio passes the threshold.
+    """The regions with lines whose text-to-tag ratio, both smoothed and their own, passes the threshold.
 
-    The threshold is the standard deviation of the smoothed ratios, or their
-    greatest value where that is less, so a page with text has a region.
+    The threshold is the standard deviation of the smoothed ratios. The line with
+    the greatest smoothed ratio always counts, so a page with text has a region.
     """
     marked = any(article for *_, article in lines)
     ratios = np.array([len(text) / max(1, tags) if article or not marked else 0.0 for text, tags, _, article in lines])
     window = np.exp(-0.5 * (np.arange(-REACH, REACH + 1) / WIDTH) ** 2)
     smooth = np.convolve(ratios, window / window.sum())[REACH:-REACH]
-    chosen = (smooth >= min(smooth.std(), smooth[ratios > 0].max())) & (ratios > 0)
+    chosen = (np.minimum(smooth, ratios) >= smooth.std()) & (ratios > 0)
+    chosen[np.argmax(np.where(ratios > 0, smooth, -1))] = True
     return {lines[at][2] for at in np.flatnonzero(chosen)}
 
 

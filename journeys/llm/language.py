@@ -33,8 +33,8 @@ REMEMBERED = 200_000
 
 
 def grams(word: str, length: int) -> list[str]:
-    """Character n-grams of a word, with its borders marked."""
-    marked = f"<{word}>"
+    """Character n-grams of a word, with its borders marked in all but single characters."""
+    marked = f"<{word}>" if length > 1 else word
     return [marked[at : at + length] for at in range(len(marked) - length + 1)]
 
 
@@ -129,7 +129,7 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, entries: int =
         for row in by_gram.where(F.col("length") == length).orderBy(F.desc("n"), "gram").limit(entries).collect()
     ]
     languages = sorted({lang for row in kept for lang in row.counts})
-    counts = np.array([[row.counts.get(lang, 0) for lang in languages] for row in kept], float).reshape(len(kept), -1)
+    counts = np.array([[row.counts.get(lang, 0) for lang in languages] for row in kept], float).reshape(len(kept), len(languages))
     lengths = np.array([row.length for row in kept])
     for length in set(lengths.tolist()):
         own = lengths == length

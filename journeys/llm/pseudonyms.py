@@ -87,7 +87,7 @@ def permute_text(text: str, key: bytes, kind: str) -> str:
     Only letters and digits decide the result, so a number maps to the same
     digits however it is grouped.
     """
-    alphabets = (HEX,) if re.fullmatch("[0-9a-f]{16,}", text) else ALPHABETS
+    alphabets = (HEX,) if re.fullmatch("[0-9a-f]{16,}", text) and not text.isdigit() else ALPHABETS
     found = [(at, a, a.index(c)) for at, c in enumerate(text) for a in alphabets if c in a]
     out, before = list(text), kind.encode()
     for start in range(0, len(found), BLOCK):
@@ -136,9 +136,12 @@ def ip(text: str, key: bytes) -> str | None:
     if any(int(p) > 255 or p != str(int(p)) for p in parts) or parts[0] in ("0", "127"):
         return None
     # An octet stays among those with as many digits.
-    least = [(0, 10, 100)[len(p) - 1] for p in parts]
-    places = [(int(p) - low, (10, 90, 156)[len(p) - 1]) for p, low in zip(parts, least)]
-    return ".".join(str(low + n) for low, n in zip(least, permute_places(places, key, b"ip")))
+    least, sizes = zip(*(((0, 10), (10, 90), (100, 156))[len(p) - 1] for p in parts))
+    while True:
+        places = [(int(p) - low, size) for p, low, size in zip(parts, least, sizes)]
+        parts = [str(low + n) for low, n in zip(least, permute_places(places, key, b"ip"))]
+        if parts[0] not in ("0", "127"):
+            return ".".join(parts)
 
 
 def date(text: str, key: bytes) -> str | None:
