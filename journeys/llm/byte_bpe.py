@@ -19,6 +19,7 @@ import codecs
 import gc
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -33,10 +34,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Spaces before which a text can be cut without changing how it splits.
 SPACE = re.compile(r" (?=\S)")
 #: States, and encoded words, that each Python worker keeps.
-MAX_STATES = 250_000
+MAX_STATES = 150_000
+MAX_WORDS = 200_000
+#: Characters, or ids, of a text that are taken at a time, so that a very long one needs little memory.
+BLOCK = 1 << 16
 #: Above every rank.
 NEVER = 1 << 62
-MAX_WORDS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,17 +55,20 @@ class State(dict):
     precedes ``tail[k:]``, and ``live`` the positions in ``tail`` where a token may have begun that isn't complete.
     """
 
-    __slots__ = ("machine", "tail", "ends", "live", "rest")
+    __slots__ = ("machine", "tail", "ends", "live")
 
     def __missing__(self, byte: int) -> tuple[State, bytes]:
         self[byte] = step = self.machine.step(self, byte)
         return step
 
-    def finish(self) -> bytes:
-        """Ids of ``tail`` for a word that ends here."""
-        if self.rest is None:
-            self.rest = self.machine.ids(self.ends, len(self.tail))
-        return self.rest
+    def finish(self, byte: bytes) -> bytes:
+        """Ids of ``tail`` and a last byte. Needs no further state, as nothing can grow beyond it."""
+        tail, ends, machine = self.tail + byte, self.ends, self.machine
+        for k in self.live:
+            part = tail[k:]
+            if part in machine.packed and machine.apart(ends[k], part):
+                return machine.ids(ends, k) + machine.packed[part]
+        raise ValueError(f"no token for the byte {byte!r}")
 
 
 class Transducer:
@@ -73,12 +79,15 @@ class Transducer:
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.max_states = max_states
         self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.apart = lru_cache(1 << 18)(self._apart)
+        self.apart = lru_cache(1 << 16)(self._apart)
         self.edges = lru_cache(None)(self._edges)
+        self.states: dict[tuple[bytes, bytes], State] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.states: dict[tuple[bytes, bytes], State] = {}
+        for state in self.states.values():  # they refer to each other, which would keep them in memory
+            state.clear()
+        self.states.clear()
         self.initial = self.state(b"", [b""], [0])
 
     def _edges(self, token: bytes) -> tuple[list[bytes], list[bytes]] | None:
@@ -129,7 +138,7 @@ class Transducer:
         """The state for these bytes after this token, which settle all the rest."""
         if (found := self.states.get((ends[0], tail))) is None:
             found = self.states[ends[0], tail] = State()
-            found.machine, found.tail, found.ends, found.live, found.rest = self, tail, ends, live, None
+            found.machine, found.tail, found.ends, found.live = self, tail, ends, live
         return found
 
     def ids(self, ends: list[bytes], to: int) -> bytes:
@@ -154,11 +163,13 @@ class Transducer:
         if not live[0]:
             return self.state(tail, ends, live), b""
         # Walk back from all live positions to the one that their tokens have in common.
-        walking = set(live)
-        while len(walking) > 1:
-            walking.remove(k := max(walking))
-            walking.add(k - len(ends[k]))
-        base = walking.pop()
+        base = live[0]
+        for k in live:
+            while k != base:
+                if k > base:
+                    k -= len(ends[k])
+                else:
+                    base -= len(ends[base])
         emitted = self.ids(ends, base) if base else b""
         return self.state(tail[base:], ends[base:], [k - base for k in live]), emitted
 
@@ -167,11 +178,11 @@ class Transducer:
         if len(self.states) > self.max_states:
             self.reset()
         state, out = self.initial, []
-        for byte in word:
+        for byte in word[:-1]:
             state, emitted = state[byte]
             if emitted:
                 out.append(emitted)
-        out.append(state.finish())
+        out.append(state.finish(word[-1:]))
         return b"".join(out)
 
 
@@ -183,22 +194,34 @@ class Encoder(dict):
         self.transducer = Transducer(ranks)
         self.older: dict[str, bytes] = {}
 
-    def part(self, part: str) -> bytes:
-        return b"".join([self.transducer.encode(word.encode()) for word in self.split.findall(part)])
+    def words(self, words: list[str]) -> bytes:
+        return b"".join([self.transducer.encode(word.encode()) for word in words])
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word) or self.part(" " + word)
+        if not (ids := self.older.get(word)):
+            first, *others = self.split.findall(" " + word)
+            # A word before a comma or full stop has often been met without it.
+            ids = self[first[1:]] + self.words(others) if others else self.words([first])
         if len(word) < 100:
             self[word] = ids
         return ids
 
+    def blocks(self, text: str) -> Iterator[bytes]:
+        """Ids of one part of the text after the other, as little-endian unsigned 32-bit integers."""
+        start = 0
+        while start < len(text):
+            if len(self) > MAX_WORDS:  # words still in use come back from the older ones
+                self.older = dict(self)
+                self.clear()
+            cut = SPACE.search(text, start + BLOCK)
+            end = cut.start() if cut else len(text)
+            first, *words = SPACE.split(text[start:end])
+            yield self.words(self.split.findall(first)) + b"".join(map(self.__getitem__, words))
+            start = end
+
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if len(self) > MAX_WORDS:  # words still in use come back from the older ones
-            self.older = dict(self)
-            self.clear()
-        first, *words = SPACE.split(text)
-        return self.part(first) + b"".join(map(self.__getitem__, words))
+        """Ids of the whole text."""
+        return b"".join(self.blocks(text))
 
 
 class Utf8Stream:
@@ -231,39 +254,60 @@ def encode(text: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks_path)
+        encoder, found, offsets = _encoder(ranks_path), bytearray(), [0]
         gc.disable()  # it would scan all states again and again
         try:
-            found = [encoder.encode(t.as_py() or "") for t in texts]
+            for text in texts:
+                found += encoder.encode(text.as_py() or "")
+                offsets.append(len(found) // 4)
         finally:
             gc.enable()
-        offsets = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(found, "<i4")))
 
     # Not to be repeated for each use of the column.
     return ids.asNondeterministic()(text)
 
 
-def decode(ids: Column, ranks_path: str, block: int = 1 << 16) -> Column:
+def decode(ids: Column, ranks_path: str, block: int = BLOCK) -> Column:
     """Column with the text of a column of token ids, decoded in blocks of ids."""
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         found = []
         for ids in lists:
-            ids, stream = ids.values.to_pylist() if ids.is_valid else [], Utf8Stream(_tokens(ranks_path))
-            parts = [stream.feed(ids[at : at + block]) for at in range(0, len(ids), block)]
+            ids, stream = ids.values.to_numpy() if ids.is_valid else np.empty(0), Utf8Stream(_tokens(ranks_path))
+            parts = [stream.feed(ids[at : at + block].tolist()) for at in range(0, len(ids), block)]
             found.append("".join([*parts, stream.feed([], last=True)]))
         return pa.array(found, pa.string())
 
     return texts(ids)
 
 
-def ids_sha256(ids: Column) -> Column:
-    """Lowercase hex SHA-256 of a column of ids, taken as little-endian unsigned 32-bit integers."""
+def round_trip(text: Column, ranks_path: str) -> Column:
+    """Encodes and decodes a text column to prove that nothing is lost.
 
-    @F.arrow_udf("string")
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists])
+    Gives a struct of the number of ids (``n_tokens``), the lowercase hex SHA-256 of the ids as
+    little-endian unsigned 32-bit integers (``ids_sha256``) and that of the decoded text in UTF-8
+    (``decoded_sha256``). Each part of a text is decoded as soon as it is encoded, so its ids are never
+    held together nor moved between processes. NULL counts as empty.
+    """
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        encoder, tokens, found = _encoder(ranks_path), _tokens(ranks_path), []
+        gc.disable()  # it would scan all states again and again
+        try:
+            for text in texts:
+                n, of_ids, of_text, stream = 0, hashlib.sha256(), hashlib.sha256(), Utf8Stream(tokens)
+                for ids in encoder.blocks(text.as_py() or ""):
+                    n += len(ids) // 4
+                    of_ids.update(ids)
+                    of_text.update(stream.feed(np.frombuffer(ids, "<u4").tolist()).encode())
+                of_text.update(stream.feed([], last=True).encode())
+                found.append((n, of_ids.hexdigest(), of_text.hexdigest()))
+        finally:
+            gc.enable()
+        names, kinds = ("n_tokens", "ids_sha256", "decoded_sha256"), (pa.int64(), pa.string(), pa.string())
+        return pa.StructArray.from_arrays([pa.array([f[at] for f in found], t) for at, t in enumerate(kinds)], names)
 
-    return digests(ids)
+    return digests(text)

@@ -54,14 +54,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text that they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = read(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        byte_bpe.ids_sha256(F.col("ids")).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    found = byte_bpe.round_trip(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken")).alias("found")
+    return read(spark, folder, "documents").select("doc_id", found).select("doc_id", "found.*")
 
 
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

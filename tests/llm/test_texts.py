@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -85,6 +86,7 @@ def odd_texts():
         own = letters if n % 2 else letters[: chance.randint(2, 8)]
         yield "".join(chance.choice(own) for _ in range(chance.randint(0, 60)))
     yield from ("", " ", "  a", "a  b   c \n\n d\t\n e ", "it's 's", "日本語 🙂", "a\x1c b\x85 c \x1c d", "x" * 5000, "<|endoftext|>")
+    yield "ab  c d,é e\n " * 12_000  # longer than what is encoded at a time
 
 
 def test_transducer_gives_the_ids_of_merging_by_rank(ranks_path):
@@ -104,6 +106,16 @@ def test_decoding_in_blocks_restores_the_text(spark, ranks_path):
         assert row.back == (row.text or "")
 
 
+def test_round_trip_gives_the_digests_of_ids_and_text(spark, ranks_path):
+    ranks = byte_bpe.read_ranks(ranks_path)
+    known = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    docs = spark.createDataFrame([(t,) for t in [*[*odd_texts()][-40:], None]], "text string")
+    for row in docs.select("text", byte_bpe.round_trip(F.col("text"), ranks_path).alias("found")).collect():
+        ids = np.array(known.encode_ordinary(row.text or ""), "<u4")
+        text = hashlib.sha256((row.text or "").encode()).hexdigest()
+        assert tuple(row.found) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), text)
+
+
 def test_longest_rule_wins():
     rules = [Rule("allow", "com"), Rule("block", "a.com", "/x/"), Rule("allow", "www.a.com", "/x/"), Rule("block", "a.com", "/x/yz")]
     trie = url_rules.build_trie([*rules, Rule("allow", "a.com", "/x/")])
