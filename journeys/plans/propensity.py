@@ -1,15 +1,16 @@
 """Order propensity from early-session behaviour.
 
 Features come only from a session's first hits (hit numbers up to
-``early_hits``), before any order could be seen: which screens were reached
+``early_hits``): which screens were reached
 (screen names normalised for case, spacing and hyphens), how many early hits
 there were and how fast they came, the platform and device, and the visit
 number. Transaction ids and the order confirmation screen are never used as
-features. The label is whether any hit of the session carries a non-empty
-transaction id.
+features. The label is whether any hit of the session carries a transaction id
+(``(not set)`` marks a hit without one). Where one of the first hits does, there is nothing
+left to predict: such sessions are marked ``ordered_early`` and are neither fitted nor evaluated.
 
-Sessions are split into training and held-out sets by a seeded hash of their
-key, so the split is stable across runs and needs no shuffle. The model is a
+Visitors are split into training and held-out sets by a seeded hash of their
+id, so all sessions of a visitor are on one side and the split is stable across runs. The model is a
 Spark ML logistic regression, fitted with distributed tree aggregation; every
 session is then scored.
 """
@@ -41,7 +42,7 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
     ``max``, so copies never count twice.
     """
     early = F.filter(
-        hit_fields(sessions, "hitNumber", "time", "customDimensions"), lambda h: h["hitNumber"] <= early_hits
+        hit_fields(sessions, "hitNumber", "time", "transactionId", "customDimensions"), lambda h: h["hitNumber"] <= early_hits
     )
     early_screens = F.flatten(
         F.transform(
@@ -52,9 +53,10 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
             ),
         )
     )
-    ordered = F.exists(
-        F.col("hit.transactionId"), lambda t: t.isNotNull() & (F.btrim(t) != F.lit(""))
-    )
+
+    def is_order(transaction):
+        return F.coalesce(~F.btrim(transaction).isin("", "(not set)"), F.lit(False))
+
     rows = sessions.select(
         session_key().alias("session"),
         "fullvisitorid",
@@ -62,7 +64,8 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
         F.col("device.deviceCategory").alias("device"),
         F.col("device.isMobile").alias("is_mobile"),
         "visitNumber",
-        F.coalesce(ordered, F.lit(False)).alias("ordered"),
+        F.coalesce(F.exists("hit.transactionId", is_order), F.lit(False)).alias("ordered"),
+        F.coalesce(F.exists(early, lambda h: is_order(h["transactionId"])), F.lit(False)).alias("ordered_early"),
         F.greatest(F.coalesce(F.size(early), F.lit(0)), F.lit(0)).alias("early_count"),
         F.array_max(F.transform(early, lambda h: h["time"])).alias("early_ms"),
         *[F.array_contains(early_screens, s).alias(f"saw_{s}") for s in EARLY_SCREENS],
@@ -70,6 +73,7 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
     return rows.groupBy("session").agg(
         F.max("fullvisitorid").alias("fullvisitorid"),
         F.max("ordered").cast("double").alias("label"),
+        F.max("ordered_early").alias("ordered_early"),
         F.coalesce(F.max("operatingSystem"), F.lit("(none)")).alias("platform"),
         F.coalesce(F.max("device"), F.lit("(none)")).alias("device"),
         F.coalesce(F.max(F.col("is_mobile").cast("double")), F.lit(0.0)).alias("is_mobile"),
@@ -80,9 +84,9 @@ def early_session_features(sessions: DataFrame, early_hits: int = 3) -> DataFram
     )
 
 
-def held_out(session_col, seed: int = 17, fraction: float = 0.2):
-    """True for the held-out share of sessions, chosen by a seeded hash of the key."""
-    unit = F.pmod(F.xxhash64(F.lit(seed), session_col), F.lit(1 << 53)) / F.lit(float(1 << 53))
+def held_out(visitor, seed: int = 17, fraction: float = 0.2):
+    """True for the held-out share of visitors, chosen by a seeded hash of the id."""
+    unit = F.pmod(F.xxhash64(F.lit(seed), visitor), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return unit < F.lit(fraction)
 
 
@@ -101,7 +105,7 @@ def _pipeline() -> Pipeline:
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return early_session_features(session_export(spark, folder)).withColumn("held_out", held_out(F.col("session")))
+    return early_session_features(session_export(spark, folder)).withColumn("held_out", held_out(F.col("fullvisitorid")))
 
 
 def _scores(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -109,6 +113,7 @@ def _scores(model: PipelineModel, features: DataFrame) -> DataFrame:
         "session",
         "fullvisitorid",
         "held_out",
+        "ordered_early",
         "label",
         vector_to_array("probability")[1].alias("probability"),
         "prediction",
@@ -117,7 +122,7 @@ def _scores(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def fit_order_propensity(spark: SparkSession, folder: str, model_path: str | None = None) -> PipelineModel:
     """Fit the model on the training sessions; save it to ``model_path`` when given."""
-    model = _pipeline().fit(_features(spark, folder).where(~F.col("held_out")))
+    model = _pipeline().fit(_features(spark, folder).where("NOT held_out AND NOT ordered_early"))
     if model_path is not None:
         model.write().overwrite().save(model_path)
     return model
@@ -131,13 +136,13 @@ def score_order_propensity(spark: SparkSession, folder: str, model_path: str) ->
 def order_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every session with its probability of placing an order.
 
-    Columns: session, fullvisitorid, held_out (not used for fitting), label
-    (1.0 if the session ordered), probability and prediction.
+    Columns: session, fullvisitorid, held_out (not used for fitting),
+    ordered_early (an order was among the first hits), label (1.0 if the session ordered), probability and prediction.
     """
     return _scores(fit_order_propensity(spark, folder), _features(spark, folder))
 
 
 def held_out_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve on the held-out sessions of a scored table."""
-    test = scored.where("held_out").select("label", F.col("probability").alias("rawPrediction"))
+    """Area under the ROC curve on the held-out sessions that had not ordered early."""
+    test = scored.where("held_out AND NOT ordered_early").select("label", F.col("probability").alias("rawPrediction"))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)

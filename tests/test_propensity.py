@@ -19,9 +19,13 @@ def test_held_out_auc(spark, data_dir, folder_name):
     assert scored.count() == session_count(spark, folder).first()[0]
     assert scored.select("session").distinct().count() == scored.count()
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-    held = scored.where("held_out").count()
-    assert 0.1 * scored.count() < held < 0.3 * scored.count()
+    visitors = scored.select("fullvisitorid", "held_out").distinct()
+    assert visitors.count() == visitors.select("fullvisitorid").distinct().count()
+    assert 0.1 * visitors.count() < visitors.where("held_out").count() < 0.3 * visitors.count()
+    busiest = scored.groupBy("fullvisitorid").count().orderBy(F.desc("count")).first()[0]
     assert held_out_auc(scored) > 0.7
+    # A monitoring bot is easy to tell; people are not.
+    assert held_out_auc(scored.where(F.col("fullvisitorid") != busiest)) > 0.6
     scored.unpersist()
 
 
@@ -42,3 +46,29 @@ def test_saved_model_scores_the_same(spark, data_dir, scratch_dir):
     fresh = {r.session: r.probability for r in order_propensity_model(spark, folder).collect()}
     assert saved.keys() == fresh.keys()
     assert all(abs(saved[k] - fresh[k]) < 1e-9 for k in saved)
+
+
+def test_orders_among_the_first_hits_are_marked(spark):
+    def session(visitor, *transactions):
+        hits = [(n, 1000 * n, t, []) for n, t in enumerate(transactions, 1)]
+        return visitor, 1_700_000_000, "Android", ("mobile", True), 1, hits
+
+    # Sessions made up for the test.
+    rows = [
+        session("early", None, "t1", None, None),
+        session("late", None, "(not set)", None, "t2"),
+        session("never", None, " (not set) ", "", " "),
+        session("empty"),
+    ]
+    hit = "struct<hitNumber: int, time: bigint, transactionId: string, customDimensions: array<struct<index: int, value: string>>>"
+    schema = (
+        "fullvisitorid string, visitStartTime bigint, operatingSystem string, "
+        f"device struct<deviceCategory: string, isMobile: boolean>, visitNumber int, hit array<{hit}>"
+    )
+    found = early_session_features(spark.createDataFrame(rows, schema)).collect()
+    assert {r.fullvisitorid: (r.ordered_early, r.label) for r in found} == {
+        "early": (True, 1.0),
+        "late": (False, 1.0),
+        "never": (False, 0.0),
+        "empty": (False, 0.0),
+    }
