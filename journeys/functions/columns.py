@@ -167,6 +167,6 @@ def epoch_micros(ts: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, col_of(ts))
 
 
-def json_object(*columns: str) -> Column:
-    """Compact JSON object of the named columns, in that order, NULL fields left out."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "true"})
+def json_object(*columns: str, ignore_null_fields: bool = True) -> Column:
+    """Compact JSON object of the named columns, in that order, with or without NULL fields."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": str(ignore_null_fields).lower()})

@@ -7,7 +7,7 @@ push filters through.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,11 +80,7 @@ def sanitize_names(df: DataFrame, old: str = "-", new: str = "_") -> DataFrame:
     return df.toDF(*names)
 
 
-def _has_nested(schema: T.StructType) -> bool:
-    return any(isinstance(f.dataType, (T.StructType, T.ArrayType)) for f in schema.fields)
-
-
-def flatten_nested(df: DataFrame, sep: str = "_") -> DataFrame:
+def flatten_nested(df: DataFrame, sep: str = "_", arrays: Collection[str] | None = None) -> DataFrame:
     """Flatten completely: outer-explode every array and lift every struct leaf.
 
     Repeats until no struct or array is left, whether or not the top level
@@ -92,10 +88,16 @@ def flatten_nested(df: DataFrame, sep: str = "_") -> DataFrame:
     arrays keep their row (with NULLs), and sibling arrays multiply rows, as
     a lateral outer join of each would. Only one generator is allowed per
     projection, so each array gets its own ``select``.
+
+    ``arrays`` limits which arrays are exploded, by their flattened names (such as
+    ``hit`` and ``hit_customDimensions``); all others stay arrays and multiply nothing.
     """
-    while _has_nested(df.schema):
+
+    def explodes(field: T.StructField) -> bool:
+        return isinstance(field.dataType, T.ArrayType) and (arrays is None or field.name in arrays)
+
+    while any(isinstance(f.dataType, T.StructType) or explodes(f) for f in df.schema.fields):
         df = flatten_structs(df, sep)
-        for field in df.schema.fields:
-            if isinstance(field.dataType, T.ArrayType):
-                df = explode_keep_empty(df, field.name)
+        for field in filter(explodes, df.schema.fields):
+            df = explode_keep_empty(df, field.name)
     return sanitize_names(df)

@@ -91,9 +91,11 @@ def lookup_outcomes(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return session_outcomes(sessions, orders, LOOKUP).select(*LOOKUP_COLUMNS)
 
 
-def outcome_json_rows(outcomes: DataFrame, columns: tuple[str, ...] = WAREHOUSE_COLUMNS) -> DataFrame:
-    """Each outcome row as one compact JSON object, keys in column order, NULL fields left out."""
-    return outcomes.select(json_object(*columns).alias("json"))
+def outcome_json_rows(
+    outcomes: DataFrame, columns: tuple[str, ...] = WAREHOUSE_COLUMNS, ignore_null_fields: bool = True
+) -> DataFrame:
+    """Each outcome row as one compact JSON object, keys in column order, with or without NULL fields."""
+    return outcomes.select(json_object(*columns, ignore_null_fields=ignore_null_fields).alias("json"))
 
 
 def visitor_json_arrays(outcomes: DataFrame, columns: tuple[str, ...] = LOOKUP_COLUMNS) -> DataFrame:

@@ -201,3 +201,17 @@ def test_geo_point_and_point_distance(spark):
     assert rows[0].km == pytest.approx(5.560, abs=0.001)
     assert rows[1].p is None and rows[1].km is None
     assert rows[2].p is None and rows[2].km is None
+
+
+def test_only_chosen_arrays_are_exploded(spark):
+    df = spark.sql("SELECT 1 AS id, array(named_struct('a', 1, 'b', array(7, 8)), named_struct('a', 2, 'b', array(9))) AS xs, array(5, 6) AS ys")
+    rows = flatten_nested(df, arrays=["xs"]).collect()
+    assert sorted((r.id, r.xs_a, r.xs_b, r.ys) for r in rows) == [(1, 1, [7, 8], [5, 6]), (1, 2, [9], [5, 6])]
+    assert flatten_nested(df, arrays=["xs", "xs_b"]).count() == 3
+    assert flatten_nested(df, arrays=[]).count() == 1
+
+
+def test_null_fields_can_be_kept_in_json(spark):
+    df = spark.sql("SELECT 1 AS a, CAST(NULL AS string) AS b")
+    assert outcome_json_rows(df, ("a", "b")).first().json == '{"a":1}'
+    assert outcome_json_rows(df, ("a", "b"), ignore_null_fields=False).first().json == '{"a":1,"b":null}'
