@@ -7,30 +7,35 @@ smoothed ratio passes a threshold form the page's content clusters
 (after Weninger et al., "CETR", 2010). Regions of the page that hold such lines are
 returned whole, so a short paragraph between long ones isn't lost.
 
-Elements that can't be article text, such as menus or forms, are left out while
-parsing. Where a page marks its article, only lines within it have a ratio.
+Elements that can't be article text, such as menus or forms, are left out, unless they
+hold the article itself. Where a page marks its article, only lines within it have a ratio.
 """
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements that are never part of an article.
-LEFT_OUT = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
-)
-#: Words in a class, id or role that mark the same.
-LEFT_OUT_WORDS = frozenset(
+#: Elements whose text isn't shown as such.
+UNSEEN = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
+#: Elements that are never part of an article, though the article may be part of them.
+LEFT_OUT = frozenset("aside dialog footer form menu nav".split())
+#: Classes, ids and roles that mark the same.
+LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo"
-    " related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
+    " related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget"
+    " ad-banner ad-container ad-slot comment-list comment-respond comments-area cookie-banner cookie-bar cookie-consent"
+    " cookie-notice nav-links nav-menu newsletter-signup post-navigation related-articles related-posts share-buttons"
+    " social-links social-share".split()
+) | {f"{place}-{name}" for place in ("main", "page", "site", "top") for name in ("footer", "menu", "nav", "navigation")}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
@@ -42,52 +47,89 @@ REGIONS = frozenset("article body div main section td".split())
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Lines on either side that smoothing reaches, and its width.
 REACH, WIDTH = 3, 1.5
-WORDS = re.compile("[a-z]+")
+
+
+class Element(NamedTuple):
+    """An open element. Regions and elements to leave out have numbers from 1."""
+
+    tag: str = ""
+    region: int = 0
+    #: What the marked article around it lies in of the elements to leave out; None outside of articles.
+    article: int | None = None
+    left_out: int = 0
+    unseen: bool = False
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    region: int
+    article: int | None
+    left_out: int
+
+
+def is_left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+    """Whether an element is one to leave out, by its tag or one of its names.
+
+    Headings, and sections of an article, have ids made from their titles, which say nothing.
+    """
+    if tag in LEFT_OUT or tag == "header" and not in_article:
+        return True
+    if tag in ("html", "body", "main"):
+        return False
+    names = f"{attrs.get('class') or ''} {attrs.get('role') or ''}".lower().split()
+    if not (tag in HEADINGS or in_article and (tag == "section" or "section" in names)):
+        names += (attrs.get("id") or "").lower().split()
+    return any(name.replace("_", "-") in LEFT_OUT_NAMES for name in names)
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, region and whether it lies in a marked article."""
+    """Collects the lines of a page, and how the elements to leave out are nested."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.lines: list[Line] = []
+        self.open = [Element()]
         self.regions = 0
+        #: Tag of each element to leave out, and the one around it.
+        self.left_out = [("", 0)]
         self.parts: list[str] = []
-        self.tags = 0
+        #: Tags since the last line, by element to leave out.
+        self.tags: Counter[int] = Counter()
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        _, region, article, _ = self.open[-1]
+        top = self.open[-1]
         if text:
-            self.lines.append((text, self.tags, region, article))
-            self.tags = 0
+            tags = self.tags.pop(top.left_out, 0)
+            self.lines.append(Line(text, tags, top.region, top.article, top.left_out))
         self.parts.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += not self.open[-1][3]
+        self.tags[self.open[-1].left_out] += not self.open[-1].unseen
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
             self._end_line()
         if tag in VOID:
             return
-        if tag in SELF_CLOSING and self.open[-1][0] == tag:
+        if tag in SELF_CLOSING and self.open[-1].tag == tag:
             self.open.pop()
-        _, region, article, out = self.open[-1]
-        marks = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        words = LEFT_OUT_WORDS.intersection(WORDS.findall(" ".join(marks.values()).lower())) if marks else ()
-        own_header = tag == "header" and article
-        out = out or tag in LEFT_OUT or "hidden" in marks or tag not in ("html", "body", "main") and bool(words)
-        out = out or tag == "header" and not own_header
-        if tag in ("article", "main") and not article:
-            article = True
-            self.regions += 1
-            region = self.regions
-        elif tag in REGIONS and not article:
+        _, region, article, left_out, unseen = self.open[-1]
+        names = dict(attrs)
+        unseen = unseen or tag in UNSEEN or "hidden" in names
+        if not unseen and is_left_out(tag, names, article is not None):
+            if tag in INLINE:
+                unseen = True
+            else:
+                self.left_out.append((tag, left_out))
+                left_out = len(self.left_out) - 1
+        if tag in REGIONS and article is None:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, region, article, out))
+        if tag in ("article", "main") and article is None:
+            article = left_out
+        self.open.append(Element(tag, region, article, left_out, unseen))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,16 +137,16 @@ class PageLines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += not self.open[-1][3]
+        self.tags[self.open[-1].left_out] += not self.open[-1].unseen
         if tag not in INLINE:
             self._end_line()
         for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 del self.open[at:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][3]:
+        if not self.open[-1].unseen:
             self.parts.append(data)
 
     def close(self) -> None:
@@ -112,19 +154,55 @@ class PageLines(HTMLParser):
         self._end_line()
 
 
-def content_regions(lines: list[tuple[str, int, int, bool]]) -> set[int]:
-    """The regions with lines whose text-to-tag ratio, both smoothed and their own, passes the threshold.
+def chain(at: int, around: list[int]) -> list[int]:
+    """A nested element's number and those of the ones around it, up to the page's own, 0."""
+    found = [at]
+    while at:
+        found.append(at := around[at])
+    return found
+
+
+def kept_lines(page: PageLines) -> list[Line]:
+    """The lines outside of elements to leave out. Those that hold the article aren't left out.
+
+    The article is what the page marks as such, as far outside of these elements as there is
+    one. On other pages, a form with most of the text is the page's frame, and an element
+    with all of the text is its article.
+    """
+    around = [outer for _, outer in page.left_out]
+    if marked := {line.article for line in page.lines if line.article == line.left_out}:
+        # An aside or a menu is less likely to hold the article than an element with such a name, or a form.
+        depth = {at: sum(1 + (page.left_out[x][0] in LEFT_OUT - {"form"}) for x in chain(at, around)) for at in marked}
+        frames = {outer for at in marked if depth[at] == min(depth.values()) for outer in chain(at, around)}
+    else:
+        frames, sizes = {0}, Counter({0: 0})
+        for line in page.lines:
+            sizes[line.left_out] += len(line.text)
+        for at, (tag, outer) in enumerate(page.left_out):
+            if outer in frames and (tag == "form" and sizes[at] > sizes[0] or tag in REGIONS and sizes[at] and not sizes[0]):
+                frames.add(at)
+    return [line for line in page.lines if line.left_out in frames]
+
+
+def dense_lines(lines: list[Line]) -> np.ndarray:
+    """Whether each line's text-to-tag ratio, both smoothed and its own, passes the threshold.
 
     The threshold is the standard deviation of the smoothed ratios. The line with
-    the greatest smoothed ratio always counts, so a page with text has a region.
+    the greatest smoothed ratio always counts, so a page with text has one.
     """
-    marked = any(article for *_, article in lines)
-    ratios = np.array([len(text) / max(1, tags) if article or not marked else 0.0 for text, tags, _, article in lines])
+    marked = any(line.article is not None for line in lines)
+    ratios = np.array([len(x.text) / max(1, x.tags) if x.article is not None or not marked else 0.0 for x in lines])
     window = np.exp(-0.5 * (np.arange(-REACH, REACH + 1) / WIDTH) ** 2)
     smooth = np.convolve(ratios, window / window.sum())[REACH:-REACH]
     chosen = (np.minimum(smooth, ratios) >= smooth.std()) & (ratios > 0)
     chosen[np.argmax(np.where(ratios > 0, smooth, -1))] = True
-    return {lines[at][2] for at in np.flatnonzero(chosen)}
+    return chosen
+
+
+def content(lines: list[Line]) -> list[Line]:
+    """The lines of the regions with dense lines."""
+    dense = {lines[at].region for at in np.flatnonzero(dense_lines(lines))}
+    return [line for line in lines if line.region in dense]
 
 
 def main_text(html: str | None) -> str:
@@ -132,10 +210,8 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html or "")
     page.close()
-    if not page.lines:
-        return ""
-    regions = content_regions(page.lines)
-    return "\n".join(text for text, _, region, _ in page.lines if region in regions)
+    lines = kept_lines(page)
+    return "\n".join(line.text for line in content(lines)) if lines else ""
 
 
 def extract_text(html: Column) -> Column:

@@ -38,6 +38,29 @@ def test_dense_region_wins_without_a_marked_article():
     assert "Short." in text and "l1" not in text
 
 
+LONG = "Many words make up the paragraph of this text. " * 5
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post has-sidebar'>{}</article>",
+        "<article class='widget'>{}</article>",
+        "<div class='content no-comments'>{}</div>",
+        "<div class='social'><main>{}</main></div><aside><article>Read this too</article></aside>",
+        "<form><nav>Menu</nav><main>{}</main><div id=comments><article>I disagree.</article></div></form>",
+        "<form><div>{}</div><footer>About us</footer></form>",
+    ],
+)
+def test_what_holds_the_article_is_not_left_out(page):
+    assert html_text.main_text(page.format(f"<h1>Title</h1><p>{LONG}</p>")) == f"Title\n{LONG.strip()}"
+
+
+def test_ids_made_from_titles_do_not_hide_parts_of_an_article():
+    parts = "<section id=notice-period><h2 id=social-history>A</h2>B</section><section id=related><h2 id=comments>C</h2>D</section>"
+    assert html_text.main_text(f"<article><p>{LONG}</p>{parts}</article>") == f"{LONG.strip()}\nA\nB\nC\nD"
+
+
 def test_permutations_are_bijective():
     for size in (1, 2, 10, 97):
         assert sorted(pseudonyms.permute(n, size, KEY, b"t") for n in range(size)) == list(range(size))
