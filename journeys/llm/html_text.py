@@ -4,8 +4,8 @@ The standard library's parser streams through a page. Its events build lines,
 one for each block of text, with the number of tags met in each. The ratios of
 text to tags are smoothed along the page with a Gaussian, and lines whose
 smoothed ratio passes a threshold form the page's content clusters
-(after Weninger et al., "CETR", 2010). Regions of the page that hold such lines are
-returned whole, so a short paragraph between long ones isn't lost.
+(after Weninger et al., "CETR", 2010). The part of the page that holds such lines is
+returned whole, so a title or a short paragraph between long ones isn't lost.
 
 Elements that can't be article text, such as menus or forms, are left out, unless they
 hold the article itself. Where a page marks its article, only lines within it have a ratio.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,8 @@ REGIONS = frozenset("article body div main section td".split())
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Lines on either side that smoothing reaches, and its width.
 REACH, WIDTH = 3, 1.5
+#: So many links in a row, with little other text, are a menu.
+MENU_LINKS = 3
 
 
 class Element(NamedTuple):
@@ -58,6 +61,7 @@ class Element(NamedTuple):
     article: int | None = None
     left_out: int = 0
     unseen: bool = False
+    link: bool = False
 
 
 class Line(NamedTuple):
@@ -66,6 +70,12 @@ class Line(NamedTuple):
     region: int
     article: int | None
     left_out: int
+    links: int
+    linked: int
+
+    @property
+    def menu_like(self) -> bool:
+        return 2 * self.linked > len(self.text)
 
 
 def is_left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
@@ -84,26 +94,29 @@ def is_left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> boo
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page, and how the elements to leave out are nested."""
+    """Collects the lines of a page, and how its regions and the elements to leave out are nested."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open = [Element()]
-        self.regions = 0
+        #: The region around each region.
+        self.around = [0]
         #: Tag of each element to leave out, and the one around it.
         self.left_out = [("", 0)]
         self.parts: list[str] = []
         #: Tags since the last line, by element to leave out.
         self.tags: Counter[int] = Counter()
+        self.links = self.linked = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         top = self.open[-1]
         if text:
             tags = self.tags.pop(top.left_out, 0)
-            self.lines.append(Line(text, tags, top.region, top.article, top.left_out))
+            self.lines.append(Line(text, tags, top.region, top.article, top.left_out, self.links, self.linked))
         self.parts.clear()
+        self.links = self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags[self.open[-1].left_out] += not self.open[-1].unseen
@@ -115,7 +128,7 @@ class PageLines(HTMLParser):
             return
         if tag in SELF_CLOSING and self.open[-1].tag == tag:
             self.open.pop()
-        _, region, article, left_out, unseen = self.open[-1]
+        _, region, article, left_out, unseen, link = self.open[-1]
         names = dict(attrs)
         unseen = unseen or tag in UNSEEN or "hidden" in names
         if not unseen and is_left_out(tag, names, article is not None):
@@ -125,11 +138,11 @@ class PageLines(HTMLParser):
                 self.left_out.append((tag, left_out))
                 left_out = len(self.left_out) - 1
         if tag in REGIONS and article is None:
-            self.regions += 1
-            region = self.regions
+            self.around.append(region)
+            region = len(self.around) - 1
         if tag in ("article", "main") and article is None:
             article = left_out
-        self.open.append(Element(tag, region, article, left_out, unseen))
+        self.open.append(Element(tag, region, article, left_out, unseen, link or tag == "a"))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -148,6 +161,9 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].unseen:
             self.parts.append(data)
+            if self.open[-1].link and (linked := len(data.strip())):
+                self.links += 1
+                self.linked += linked
 
     def close(self) -> None:
         super().close()
@@ -199,10 +215,32 @@ def dense_lines(lines: list[Line]) -> np.ndarray:
     return chosen
 
 
-def content(lines: list[Line]) -> list[Line]:
-    """The lines of the regions with dense lines."""
-    dense = {lines[at].region for at in np.flatnonzero(dense_lines(lines))}
-    return [line for line in lines if line.region in dense]
+def content(lines: list[Line], around: list[int]) -> list[Line]:
+    """The lines of the page's content.
+
+    These are the marked articles that have dense lines. On pages that mark none, it is the smallest region
+    around all dense lines, widened as long as that doesn't add mostly menus. Menus
+    in it are left out, unless they share their own region with dense lines.
+    """
+    chosen = dense_lines(lines)
+    dense = {lines[at].region for at in np.flatnonzero(chosen)}
+    if any(line.article is not None for line in lines):
+        return [line for line in lines if line.region in dense]
+    chains = {region: chain(region, around) for region in {line.region for line in lines}}
+    menus: set[int] = set()
+    for menu_like, run in groupby(range(len(lines)), lambda at: lines[at].menu_like and lines[at].region not in dense):
+        own = [*run]
+        if menu_like and sum(lines[at].links for at in own) >= MENU_LINKS:
+            menus.update(own)
+    shared = set.intersection(*(set(chains[region]) for region in dense))
+    within: set[int] = set()
+    for region in (outer for outer in chains[min(dense)] if outer in shared):
+        wider = {at for at, line in enumerate(lines) if region in chains[line.region]}
+        added = wider - within
+        if within and 2 * sum(len(lines[at].text) for at in added & menus) > sum(len(lines[at].text) for at in added) > 0:
+            break
+        within = wider
+    return [lines[at] for at in sorted(within - menus)]
 
 
 def main_text(html: str | None) -> str:
@@ -211,7 +249,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     lines = kept_lines(page)
-    return "\n".join(line.text for line in content(lines)) if lines else ""
+    return "\n".join(line.text for line in content(lines, page.around)) if lines else ""
 
 
 def extract_text(html: Column) -> Column:

@@ -61,6 +61,20 @@ def test_ids_made_from_titles_do_not_hide_parts_of_an_article():
     assert html_text.main_text(f"<article><p>{LONG}</p>{parts}</article>") == f"{LONG.strip()}\nA\nB\nC\nD"
 
 
+@pytest.mark.parametrize(
+    "blocks",
+    [
+        f"<h1>Title</h1><div>{LONG}</div><div>Short.</div><div>{LONG}</div>",
+        f"<div><h1>Title</h1></div><div><div>{LONG}</div></div><section><div>Short.</div></section><div><div>{LONG}</div></div>",
+        f"<h1>Title</h1><div>{LONG}</div><div>Short.</div>",
+    ],
+)
+def test_short_blocks_of_an_unmarked_article_stay(blocks):
+    menu = "<div>" + "".join(f"<div><a href=x>Page {n}</a></div>" for n in range(30)) + "</div>"
+    lines = html_text.main_text(f"<body>{menu}<div id=content>{blocks}</div>{menu}</body>").split("\n")
+    assert lines == ["Title", LONG.strip(), "Short.", LONG.strip()][: 2 + blocks.count("<div>Short") + (blocks.count(LONG) > 1)]
+
+
 def test_permutations_are_bijective():
     for size in (1, 2, 10, 97):
         assert sorted(pseudonyms.permute(n, size, KEY, b"t") for n in range(size)) == list(range(size))
