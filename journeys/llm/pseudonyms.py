@@ -38,8 +38,8 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 BLOCK = 48
 
 KINDS = {
-    "secret": r"""(?i:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?[\w+/.=-]{8,512}"""
-    r"|\b(?:AKIA[0-9A-Z]{16}|gh[opsru]_\w{36}|sk-[\w-]{20,200}|xox[abprs]-[\w-]{10,200})\b",
+    "secret": r"""(?i:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?[\w+/.=-]{8,}"""
+    r"|\b(?:AKIA[0-9A-Z]{16}|gh[opsru]_\w{36}|sk-[\w-]{20,}|xox[abprs]-[\w-]{10,})\b",
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
@@ -214,6 +214,9 @@ def replacements(text: str, key: bytes) -> Iterator[tuple[str, int, int, str]]:
             at = found.end()
         else:
             at = found.start() + 1
+            if kind == "secret" and not re.search("[0-9]", found[0]):
+                # Only the end of such a value can start another one: an address, or the name of a secret.
+                at = max(at, found.end() - 64)
 
 
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, list[dict]]:

@@ -106,6 +106,22 @@ def test_what_is_not_valid_stays(text):
     assert pseudonyms.pseudonymise_text(text, KEY) == (text, [])
 
 
+@pytest.mark.parametrize("start", ["token=", "private_key: ", "sk-", "xoxb-"])
+def test_long_secrets_are_replaced_to_their_end(start):
+    value = "".join(random.Random(5).choices("abcdefghijkmnpqrtuvwxyzABCDEF0123456789-", k=3000)) + "a1"
+    text, spans = pseudonyms.pseudonymise_text(f"{start}{value} end", KEY)
+    new = text[len(start) : -len(" end")]
+    assert len(spans) == 1 and len(new) == len(value) and text.endswith(" end")
+    assert all(new[at : at + 40] != value[at : at + 40] for at in range(0, 3000, 40)) and new[-20:] != value[-20:]
+
+
+def test_what_follows_a_long_value_without_digits_is_found():
+    start = "token=" * 50_000 + "abcdefgh"
+    for end in ("/ann@example.com", "/token: abc123def456"):
+        text, spans = pseudonyms.pseudonymise_text(f"{start}{end} 1", KEY)
+        assert len(spans) == 1 and text.startswith(start) and end not in text
+
+
 def test_pseudonyms_of_null(spark):
     row = spark.createDataFrame([(None,)], "text string").select(pseudonyms.pseudonymise(F.col("text"), KEY).alias("x"))
     assert row.first().x.text is None
