@@ -48,6 +48,17 @@ KINDS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?![\w-])",
 }
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 PERSONAL = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 ALONE = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
 #: Everything above has a digit or an at sign; most texts have neither.
@@ -197,21 +208,41 @@ def secret(text: str, key: bytes) -> str | None:
 REPLACE = {f.__name__: f for f in (secret, email, iban, ip, date, card, ssn, phone)}
 
 
+def endings(kind: str, text: str) -> list[int]:
+    """Where the value at the start of a match may end, likeliest first.
+
+    A number or word that follows a card number or IBAN can look like its last group.
+    """
+    ends = [len(text)]
+    if kind == "card" and len(text) > 19:  # longer than four groups of four
+        ends.append(19)
+    if kind == "iban" and (length := IBAN_LENGTHS.get(text[:2])):
+        groups = (found.start() for found in re.finditer(" ", text))
+        ends = [end for end in groups if end - text.count(" ", 0, end) == length] + ends
+    return ends
+
+
+def replaced_value(kind: str, text: str, key: bytes) -> tuple[int, str] | None:
+    """Length and pseudonym of the value that a match starts with; None if it isn't valid."""
+    return next(((end, new) for end in endings(kind, text) if (new := REPLACE[kind](text[:end], key))), None)
+
+
 def replacements(text: str, key: bytes) -> Iterator[tuple[str, int, int, str]]:
     """(kind, start, end, pseudonym) of every personal value found, in order."""
     at = 0
     while found := PERSONAL.search(text, at):
         kind = next(k for k in KINDS if found[k] is not None)
-        new = REPLACE[kind](found[0], key)
+        value = replaced_value(kind, found[0], key)
         # What one pattern takes and validation turns down may hold a value of another kind.
-        others = [] if new else [(k, m) for k in KINDS if k != kind and (m := ALONE[k].match(text, found.start()))]
+        others = [] if value else [(k, m) for k in KINDS if k != kind and (m := ALONE[k].match(text, found.start()))]
         for other, match in others:
-            if new := REPLACE[other](match[0], key):
-                kind, found = other, match
+            if value := replaced_value(other, match[0], key):
+                kind = other
                 break
-        if new:
-            yield kind, found.start(), found.end(), new
-            at = found.end()
+        if value:
+            length, new = value
+            at = found.start() + length
+            yield kind, found.start(), at, new
         else:
             at = found.start() + 1
             if kind == "secret" and not re.search("[0-9]", found[0]):

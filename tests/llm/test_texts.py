@@ -106,6 +106,20 @@ def test_what_is_not_valid_stays(text):
     assert pseudonyms.pseudonymise_text(text, KEY) == (text, [])
 
 
+@pytest.mark.parametrize(
+    "value, after",
+    [
+        ("4111 1111 1111 1111", " 12/27"), ("4111 1111 1111 1111", " 123"), ("4111-1111-1111-1111", " 7, or later"),
+        ("ES91 2100 0418 4502 0005 1332", " BIC"), ("ES9121000418450200051332", " BANK OF X"), ("BE68 5390 0754 7034", " 2024 EUR"),
+        ("AT61 1904 3002 3457 3201", " 12"), ("PL61 1090 1014 0000 0712 1981 2874", " SWIFT"),
+    ],
+)
+def test_numbers_and_words_after_a_value_do_not_hide_it(value, after):
+    text, spans = pseudonyms.pseudonymise_text(value + after, KEY)
+    assert [(s["start"], s["length"]) for s in spans] == [(0, len(value))]
+    assert text == pseudonyms.pseudonymise_text(value, KEY)[0] + after and value not in text
+
+
 @pytest.mark.parametrize("start", ["token=", "private_key: ", "sk-", "xoxb-"])
 def test_long_secrets_are_replaced_to_their_end(start):
     value = "".join(random.Random(5).choices("abcdefghijkmnpqrtuvwxyzABCDEF0123456789-", k=3000)) + "a1"
