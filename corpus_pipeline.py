@@ -18,16 +18,15 @@ from journeys.sources.sinks import shared_checkpoint_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: those without a letter, or without anything that the model knows.
+    """Drops documents without a language, which are those without a letter.
 
-    The model learns from the labels that the documents have. Where none has one, only
-    documents without a letter are dropped.
+    The model learns from the labels that the documents have. What it doesn't know is kept
+    all the same, as a text in a rare script is still a text.
     """
     model = language.fit(docs)
-    found = language.identify(docs, model)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return found.where("known_words > 0").select("row.*")
+    return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

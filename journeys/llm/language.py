@@ -23,6 +23,8 @@ from journeys.llm.common import checkpointed, whole_row
 
 #: Documents that a model is fitted on, chosen evenly from all labelled ones.
 TRAINING_DOCUMENTS = 4_000
+#: Of a language that has fewer among these, so many are taken, or all.
+LANGUAGE_DOCUMENTS = 1_000
 #: Words, and n-grams of each length, that a model keeps.
 MODEL_ENTRIES = 20_000
 LONGEST = 5
@@ -113,12 +115,16 @@ class Scorer(dict):
 def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, entries: int = MODEL_ENTRIES) -> Model:
     """A model of the languages in ``lang``, learnt from ``text``.
 
-    It is fitted on about ``documents`` of the labelled rows, picked by a hash of the text. Rows
-    without a label or text are left out; without any other, the model knows no language.
+    It is fitted on about ``documents`` of the labelled rows, picked by a hash of the text, and on
+    more of rare languages, up to ``LANGUAGE_DOCUMENTS`` of each. Rows without a label
+    or text are left out; without any other, the model knows no language.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    share = min(1.0, documents / max(1, labelled.select("lang").count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = checkpointed(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    share = documents / max(1, sizes.agg(F.sum("size")).first()[0] or 0)
+    sizes = sizes.select("lang", F.greatest(F.lit(share), LANGUAGE_DOCUMENTS / F.col("size")).alias("share"))
+    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    sample = labelled.join(F.broadcast(sizes), "lang").where(picked).select("lang", "text")
     counts = sample.mapInArrow(count_grams, "lang string, length int, gram string, n bigint")
     by_gram = counts.groupBy("length", "gram", "lang").agg(F.sum("n").alias("n"))
     by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts")

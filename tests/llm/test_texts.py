@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from journeys.llm import byte_bpe, html_text, language, licenses, license_texts, pseudonyms, url_rules
 from journeys.llm.url_rules import Rule
 
@@ -221,3 +222,16 @@ def test_languages_of_unseen_texts(spark):
 def test_without_labels_nothing_is_learnt(spark):
     docs = spark.createDataFrame([(None, "some text")], "lang string, text string")
     assert language.identify(docs, language.fit(docs)).first().lang_pred == "und"
+
+
+def test_texts_in_scripts_without_labels_stay(spark):
+    rows = [(1, "some text", "en"), (2, "ქართული ტექსტი", None), (3, "12 !", None), (4, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_rare_languages_are_learnt(spark):
+    common = spark.range(20_000).selectExpr("'xa' lang", "concat('bado ', id) text")
+    rare = spark.range(5).selectExpr("'yb' lang", "concat('კატა ', id) text")
+    model = language.fit(common.union(rare), documents=100)
+    assert model.languages == ["xa", "yb"] and language.Scorer(model).predict("კატა")[0] == "yb"
