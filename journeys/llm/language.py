@@ -34,10 +34,10 @@ WORD = re.compile(r"[^\W\d_]+")
 REMEMBERED = 200_000
 
 
-def grams(word: str, length: int) -> list[str]:
+def grams(word: str, length: int) -> Iterator[str]:
     """Character n-grams of a word, with its borders marked in all but single characters."""
     marked = f"<{word}>" if length > 1 else word
-    return [marked[at : at + length] for at in range(len(marked) - length + 1)]
+    return (marked[at : at + length] for at in range(len(marked) - length + 1))
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +52,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             languages.setdefault(lang, Counter()).update(WORD.findall((text or "").lower()))
         for lang, words in languages.items():
             for length in range(LONGEST + 1):
-                found = Counter(g for word in words for g in grams(word[:100], length)) if length else words
+                found = Counter(g for word in words for g in grams(word, length)) if length else words
                 yield pa.record_batch(
                     {
                         "lang": pa.array([lang] * len(found), pa.string()),

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -235,3 +236,9 @@ def test_rare_languages_are_learnt(spark):
     rare = spark.range(5).selectExpr("'yb' lang", "concat('კატა ', id) text")
     model = language.fit(common.union(rare), documents=100)
     assert model.languages == ["xa", "yb"] and language.Scorer(model).predict("კატა")[0] == "yb"
+
+
+def test_long_runs_are_learnt_to_their_end():
+    batch = pa.record_batch({"lang": ["xa"], "text": ["ab" * 100 + "xyz"]})
+    counted = {gram for found in language.count_grams(iter([batch])) for gram in found.column("gram").to_pylist()}
+    assert {"xyz", "z>", "bxyz>"} <= counted
