@@ -1,5 +1,9 @@
 """Texts of common licences and the notices that name one, as they are usually written."""
 
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -84,3 +88,40 @@ NAMES = (
     ("CC-BY-SA-4.0", "CC-BY-SA-4.0", "CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "CC-BY-NC-4.0", "CC BY-NC 4.0"),
 )
+
+#: Whole texts of longer licences, one file for each licence id.
+FILES = Path(__file__).with_name("license_files")
+#: What copies of a text differ in: the publisher's address over the years, a renamed licence and a blank to fill in.
+VARIANTS = (
+    (
+        "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+        "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+        "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+        "675 Mass Ave, Cambridge, MA 02139, USA",
+        "<https://fsf.org/>",
+    ),
+    ("GNU Lesser General", "GNU Library General"),
+    ("Copyright [yyyy] [name of copyright owner]", ""),
+)
+#: Writing to the publisher was replaced by a link in later copies.
+WRITE_TO = "write to the Free Software Foundation, Inc.,\n    <https://fsf.org/>"
+#: What copies may leave out: a preface, instructions after the terms, and a closing note.
+OPTIONAL = (
+    r"^.*(?=CC0 1\.0 Universal)",
+    r"^.*(?=Creative Commons Attribution 4\.0 International Public License\n)",
+    r"(?<=END OF TERMS AND CONDITIONS).*",
+    r"END OF TERMS AND CONDITIONS.*",
+    r"=+\n\nCreative Commons is not a party.*",
+)
+
+
+def whole_texts() -> Iterator[tuple[str, str]]:
+    """(licence id, text) of the longer licences, in all usual variants."""
+    for file in sorted(FILES.glob("*.txt")):
+        texts = [file.read_text(encoding="utf-8")]
+        for written, *others in VARIANTS:
+            texts += [text.replace(written, other) for text in texts if written in text for other in others]
+        texts = [text.replace(WRITE_TO, "see <https://www.gnu.org/licenses/>") for text in texts]
+        for part in OPTIONAL:
+            texts += [re.sub(part, "", text, flags=re.DOTALL) for text in texts if re.search(part, text, re.DOTALL)]
+        yield from ((file.stem, text) for text in dict.fromkeys(texts))

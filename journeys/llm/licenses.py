@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeys.llm.license_texts import LICENSES, NAMES, NOTICES
+from journeys.llm.license_texts import LICENSES, NAMES, NOTICES, whole_texts
 
 #: Known texts are broadcast, so there may be no more than this.
 MOST_KNOWN = 100_000
@@ -42,7 +42,7 @@ def canonical(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license_id, text) of the licences and notices that the library knows."""
     notices = [(name[0], notice.format(n)) for name in NAMES for n in name[1:] for notice in NOTICES]
-    return spark.createDataFrame([*LICENSES, *notices], "license_id string, text string")
+    return spark.createDataFrame([*LICENSES, *whole_texts(), *notices], "license_id string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

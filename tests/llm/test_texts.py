@@ -209,6 +209,17 @@ def test_licences_are_found_in_any_spelling(spark):
     assert sorted(r.doc_id for r in found if r.line is None) == [1, 2, 3, 4, 4]
 
 
+def test_whole_texts_of_longer_licences_are_known(spark):
+    ids = ["Apache-2.0", "CC-BY-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    texts = {name: (license_texts.FILES / f"{name}.txt").read_text(encoding="utf-8") for name in ids}
+    rows = [(name, " ".join(text.split(" ")).upper()) for name, text in texts.items()]
+    rows.append(("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some One")))
+    rows.append(("GPL-3.0", texts["GPL-3.0"].split("END OF TERMS")[0]))
+    docs = spark.createDataFrame([*rows, (None, texts["MPL-2.0"][:9000])], "doc_id string, text string")
+    found = licenses.find_licenses(docs, licenses.known_licenses(spark)).where("line IS NULL").collect()
+    assert len(found) == 10 and all(r.license_id == r.doc_id for r in found)
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"xa": ["ba", "bado", "dola"], "yb": ["ski", "krsti", "trsk"]}
     chance = random.Random(4)
