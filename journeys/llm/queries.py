@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeys.llm import byte_bpe, exact_duplicates, html_text, language, licenses, packing, pseudonyms, top_k, url_rules
+from journeys.llm import byte_bpe, exact_duplicates, html_text, language, licenses, packing, pseudonyms, resampling, top_k, url_rules
 from journeys.llm.common import read
 from journeys.llm.near_duplicates import near_duplicate_groups
 
@@ -94,3 +94,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     vectors = read(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
     return top_k.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts; all are returned with their scores."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
