@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeys.llm import byte_bpe, exact_duplicates, html_text, language, licenses, packing, pseudonyms, resampling, top_k, url_rules
+from journeys.llm import byte_bpe, exact_duplicates, html_text, language, licenses, packing, pseudonyms, repetition, resampling, top_k, url_rules
 from journeys.llm.common import read
 from journeys.llm.near_duplicates import near_duplicate_groups
 
@@ -99,3 +99,32 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A quarter of the documents, drawn to resemble the benchmark's texts; all are returned with their scores."""
     return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one that repeats most often, and digests of all runs and of the text without them.
+
+    Of runs that repeat equally often, the first counts, then that of the smaller period.
+    """
+    rows = docs.select("doc_id", repetition.repeated_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+    def order(a: Column, b: Column) -> Column:
+        more = b["length"] * a["period"] - a["length"] * b["period"]
+        return F.signum(F.when(more != 0, more).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])).cast("int")
+
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = F.get(F.array_sort("runs", order), 0)
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        top.alias("top"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "top.*",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
