@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeys.llm import byte_bpe, exact_duplicates, html_text, language, licenses, packing, pseudonyms, repetition, resampling, top_k, url_rules
+from journeys.llm import byte_bpe, exact_duplicates, html_text, language, licenses, packing, pseudonyms, repeated_text, repetition, resampling, top_k, url_rules
 from journeys.llm.common import read
 from journeys.llm.near_duplicates import near_duplicate_groups
 
@@ -128,3 +128,20 @@ def repetition_report(docs: DataFrame) -> DataFrame:
         "runs_sha256",
         "collapsed_sha256",
     )
+
+
+def removal_digests(cut: DataFrame) -> DataFrame:
+    """Sizes of texts and of what was removed from them, and a digest of what is left."""
+    removed = F.reduce("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["length"])
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurred before, and a digest of the rest."""
+    return removal_digests(repeated_text.remove_repeated_text(read(spark, folder, "documents")))
