@@ -472,7 +472,7 @@ funnel AS (
   FROM relabel WHERE scr IN ('home', 'shop_list', 'checkout'))"""
 
 
-def _haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+def haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     a = (
         f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
         f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
@@ -495,7 +495,7 @@ ends AS (
 srollup AS (
   SELECT session, fullvisitorid, application_type, transactionId,
          s.lon AS start_lon, s.lat AS start_lat, e.lon AS end_lon, e.lat AS end_lat,
-         {_haversine_sql('s.lon', 's.lat', 'e.lon', 'e.lat')} AS distance_km
+         {haversine_sql('s.lon', 's.lat', 'e.lon', 'e.lat')} AS distance_km
   FROM ends)"""
 
 WAREHOUSE_CTES_SQL = f"WITH {_PIVOT_WAREHOUSE_SQL},{_FUNNEL_WAREHOUSE_SQL},{_ROLLUP_SQL}"
@@ -594,8 +594,8 @@ dp AS (
 DELIVERY_DESTINATION_MATCH_SQL = f"""{WAREHOUSE_CTES_SQL},{_DROPOFF_SQL}
 SELECT r.session, r.fullvisitorid, dp.backendOrderId, r.end_lon, r.end_lat,
        dp.x AS dropoff_lon, dp.y AS dropoff_lat,
-       {_haversine_sql('r.end_lon', 'r.end_lat', 'dp.x', 'dp.y')} AS dropoff_km,
-       coalesce({_haversine_sql('r.end_lon', 'r.end_lat', 'dp.x', 'dp.y')} <= 2, false) AS matched,
+       {haversine_sql('r.end_lon', 'r.end_lat', 'dp.x', 'dp.y')} AS dropoff_km,
+       coalesce({haversine_sql('r.end_lon', 'r.end_lat', 'dp.x', 'dp.y')} <= 2, false) AS matched,
        coalesce(r.distance_km > 2, false) AS address_changed
 FROM srollup r JOIN dp ON dp.frontendOrderId = r.transactionId
 WHERE dp.status_id = 24 AND dp.x IS NOT NULL AND dp.y IS NOT NULL AND abs(dp.y) <= 90 AND abs(dp.x) <= 180
@@ -632,7 +632,7 @@ ends AS (
   FROM funnel GROUP BY session),
 srollup AS (
   SELECT session, fullvisitorid, application_type, transactionId,
-    {_haversine_sql(parse_number_sql('s.lon'), parse_number_sql('s.lat'), parse_number_sql('e.lon'), parse_number_sql('e.lat'))}
+    {haversine_sql(parse_number_sql('s.lon'), parse_number_sql('s.lat'), parse_number_sql('e.lon'), parse_number_sql('e.lat'))}
       AS distance_km
   FROM ends),
 lk AS (
@@ -714,9 +714,9 @@ delivered AS (
   GROUP BY frontendOrderId),
 per_session AS (
   SELECT r.application_type,
-         {_haversine_sql('b.f.lon', 'b.f.lat', 'b.l.lon', 'b.l.lat')} AS browse_km,
+         {haversine_sql('b.f.lon', 'b.f.lat', 'b.l.lon', 'b.l.lat')} AS browse_km,
          r.distance_km AS checkout_km,
-         {_haversine_sql('r.end_lon', 'r.end_lat', 'dl.d.x', 'dl.d.y')} AS delivery_km
+         {haversine_sql('r.end_lon', 'r.end_lat', 'dl.d.x', 'dl.d.y')} AS delivery_km
   FROM srollup r LEFT JOIN browse b ON b.session = r.session
   LEFT JOIN delivered dl ON dl.frontendOrderId = r.transactionId),
 stages AS (
