@@ -53,13 +53,15 @@ def pivot_dimensions(
     ``application_type``). NULL hitNumber forms one group per session.
 
     Hits whose dimension array is NULL or empty take part only with
-    ``keep_hits_without_dimensions``; session rows without hits never do.
+    ``keep_hits_without_dimensions``; so do session rows without hits, each as one
+    hit of which all is NULL.
     """
+    explode = F.explode_outer if keep_hits_without_dimensions else F.explode
     hits = sessions.select(
         session_key().alias("session"),
         "fullvisitorid",
         "operatingSystem",
-        F.explode(hit_fields(sessions, "hitNumber", "transactionId", "customDimensions")).alias("h"),
+        explode(hit_fields(sessions, "hitNumber", "transactionId", "customDimensions")).alias("h"),
     )
     dims = F.col("h.customDimensions")
     if not keep_hits_without_dimensions:

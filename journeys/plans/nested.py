@@ -101,9 +101,9 @@ def hit_pivot_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def _hit_pivot_sql(outer: bool, numeric: bool) -> str:
     join = (
-        "LEFT JOIN unnest(u.h.customDimensions) AS c(d) ON true"
+        "LEFT JOIN unnest(hit) AS u(h) ON true LEFT JOIN unnest(u.h.customDimensions) AS c(d) ON true"
         if outer
-        else ", unnest(u.h.customDimensions) AS c(d)"
+        else ", unnest(hit) AS u(h), unnest(u.h.customDimensions) AS c(d)"
     )
     if numeric:
         coords = (
@@ -121,7 +121,7 @@ SELECT {SESSION_KEY_SQL} AS session, u.h.hitNumber AS hitNumber,
        max(operatingSystem) AS application_type,
        max(CASE WHEN c.d.index = 11 THEN c.d.value END) AS screen,
        {coords}
-FROM session_export, unnest(hit) AS u(h) {join}
+FROM session_export {join}
 GROUP BY 1, 2
 """
 
@@ -130,7 +130,7 @@ HIT_PIVOT_NUMERIC_SQL = _hit_pivot_sql(outer=False, numeric=True)
 
 
 def hit_pivot_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """As the numeric pivot, but hits without dimensions count and coordinates stay text."""
+    """As the numeric pivot, but hits without dimensions and rows without hits count, and coordinates stay text."""
     return pivot.pivot_hits(session_export(spark, folder), LOOKUP)
 
 

@@ -17,6 +17,19 @@ from journeys.sources.sinks import shared_checkpoint_dir
 MARK = "_COMPLETE"
 
 
+def _located(spark: SparkSession, path: str):
+    """The Hadoop path and its file system, as tables can lie in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    path, files = _located(spark, path)
+    found = files.listStatus(path) if files.exists(path) else []
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 class VersionedTable:
     """The versions below ``root``, numbered from 1."""
 
@@ -24,20 +37,13 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, path: str):
-        """The Hadoop path and its file system, as versions can lie in any store that Spark reads."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def _numbers(self) -> list[int]:
-        root, files = self._path(self.root)
-        names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
-        return sorted(int(name) for name in names if name.isdigit())
+        return sorted(int(name) for name in subfolders(self.spark, self.root) if name.isdigit())
 
     def current(self) -> str | None:
         """Folder of the latest complete version; None before the first."""
         for number in reversed(self._numbers()):
-            mark, files = self._path(f"{self.root}/{number}/{MARK}")
+            mark, files = _located(self.spark, f"{self.root}/{number}/{MARK}")
             if files.exists(mark):
                 return f"{self.root}/{number}"
         return None
@@ -46,7 +52,7 @@ class VersionedTable:
         """Let ``write`` fill the folder of a new version, then switch readers to it."""
         folder = f"{self.root}/{max(self._numbers(), default=0) + 1}"
         write(folder)
-        mark, files = self._path(f"{folder}/{MARK}")
+        mark, files = _located(self.spark, f"{folder}/{MARK}")
         files.create(mark, False).close()
         return folder
 

@@ -13,6 +13,9 @@ batch that touched it (a batch that leaves it unqualified yields none).
 
 Every write replaces exactly one ``batch_id`` partition, so replaying a batch
 after a failure rewrites the same files: nothing is lost or doubled.
+
+After some batches, all that is known so far is written anew as one version of the store, and later batches are
+kept beside it. So what a batch has to read depends on its sessions' days, not on how many batches came before.
 """
 
 from __future__ import annotations
@@ -26,25 +29,53 @@ from journeys.operators.funnel import funnel_hits, session_rollup
 from journeys.operators.outcomes import WAREHOUSE_COLUMNS, outcome_rows
 from journeys.operators.pivot import pivot_hits
 from journeys.profiles import WAREHOUSE
-from journeys.sources.sinks import overwrite_partitions
+from journeys.sources.sinks import overwrite_partitions, write_table
 from journeys.sources.tables import backend_orders, session_export
+from journeys.sources.versions import VersionedTable, subfolders
 from journeys.streaming.common import job_dir, path_exists, read_stream
 
 from journeys.plans.outcomes import WAREHOUSE_CTES_SQL
 
+#: Batches that are kept beside a version before the next is written.
+BATCHES_PER_VERSION = 24
 OUTCOME_COLUMNS = ("session",) + WAREHOUSE_COLUMNS
 _PARTIAL_COLUMNS = ("fullvisitorid", "transactionId", "application_type", "screen", "lon", "lat")
 
+_STORED = {
+    "touched": "session string, visit_date date",
+    "partials": "session string, hitNumber bigint, fullvisitorid string, transactionId string, application_type string, "
+    "screen string, lon double, lat double, visit_date date",
+    "outcomes": "session string, fullvisitorid string, order_placed boolean, order_delivered boolean, "
+    "application_type string, address_changed boolean",
+}
+
 
 class OutcomeStore:
-    """Partial state and versioned outcome rows under ``root``."""
+    """Partial state and outcome rows under ``root``: the latest version, and the batches that came after it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, batches_per_version: int = BATCHES_PER_VERSION):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.partials_path = f"{self.root}/partials"
-        self.touched_path = f"{self.root}/touched"
-        self.outcomes_path = f"{self.root}/outcomes"
+        self.versions = VersionedTable(spark, f"{root.rstrip('/')}/versions")
+        self.first = f"{root.rstrip('/')}/first"
+        self.batches_per_version = batches_per_version
+
+    @property
+    def folder(self) -> str:
+        """Folder of the current version, with its batches; ``first`` holds those before any version."""
+        return self.versions.current() or self.first
+
+    def _read(self, name: str) -> DataFrame | None:
+        path = f"{self.folder}/{name}"
+        if not path_exists(self.spark, path):
+            return None
+        schema = _STORED[name.removeprefix("new_")] + (", batch_id bigint" if name.startswith("new_") else "")
+        return self.spark.read.schema(schema).parquet(path)  # also where batches have left no rows
+
+    def _partials(self, before: int) -> DataFrame:
+        """Partial maxima of the version and of its batches up to ``before``, not yet merged."""
+        new = self._read("new_partials").where(F.col("batch_id") <= before).drop("batch_id")
+        old = self._read("partials")
+        return new if old is None else old.unionByName(new)
 
     def apply_batch(self, rows: DataFrame, batch_id: int, orders: DataFrame) -> None:
         """Fold ``rows`` (export rows) in as batch ``batch_id`` and refresh the touched sessions.
@@ -53,6 +84,10 @@ class OutcomeStore:
         of its key) and by batch. Refreshing reads only the dates the batch
         touches, usually one to three days, not the whole history.
         """
+        # Batches before this one are complete and never replayed, so they can become a version.
+        if len(subfolders(self.spark, f"{self.folder}/new_touched")) > self.batches_per_version:
+            self.compact(batch_id - 1)
+        folder = self.folder
         bid = F.lit(int(batch_id)).cast("long").alias("batch_id")
         touched = (
             rows.select(
@@ -62,16 +97,15 @@ class OutcomeStore:
             .where(F.col("session").isNotNull())
             .distinct()
         )
-        overwrite_partitions(touched.select("session", "visit_date", bid), self.touched_path, ["batch_id"])
-        keys = self.spark.read.parquet(self.touched_path).where(F.col("batch_id") == batch_id)
+        overwrite_partitions(touched.select("session", "visit_date", bid), f"{folder}/new_touched", ["batch_id"])
+        keys = self._read("new_touched").where(F.col("batch_id") == batch_id)
         partials = pivot_hits(rows, WAREHOUSE).join(keys.select("session", "visit_date"), "session")
-        overwrite_partitions(partials.select("*", bid), self.partials_path, ["visit_date", "batch_id"])
+        by_date = partials.select("*", bid).hint("rebalance", "visit_date")  # a few files a date, not one of each task
+        overwrite_partitions(by_date, f"{folder}/new_partials", ["visit_date", "batch_id"])
 
         # The dates are a short list (the days this batch's sessions started on).
         dates = [r[0] for r in keys.select("visit_date").distinct().collect()]
-        stored = self.spark.read.parquet(self.partials_path).where(
-            F.col("visit_date").isin(dates) & (F.col("batch_id") <= batch_id)
-        )
+        stored = self._partials(batch_id).where(F.col("visit_date").isin(dates))
         merged = (
             stored.join(keys.select("session"), "session", "left_semi")
             .groupBy("session", "hitNumber")
@@ -79,26 +113,30 @@ class OutcomeStore:
         )
         rollup = session_rollup(funnel_hits(merged, WAREHOUSE), WAREHOUSE)
         fresh = outcome_rows(rollup, orders, WAREHOUSE).select(*OUTCOME_COLUMNS, bid)
-        overwrite_partitions(fresh, self.outcomes_path, ["batch_id"])
-
-    def current(self) -> DataFrame:
-        """The outcome table: each session's rows from the last batch that touched it."""
-        if not path_exists(self.spark, self.touched_path):
-            return self.spark.createDataFrame([], _empty_schema())
-        latest = (
-            self.spark.read.parquet(self.touched_path)
-            .groupBy("session")
-            .agg(F.max("batch_id").alias("batch_id"))
-        )
-        outcomes = self.spark.read.parquet(self.outcomes_path)
-        return outcomes.join(latest, ["session", "batch_id"], "inner").select(*OUTCOME_COLUMNS)
+        overwrite_partitions(fresh, f"{folder}/new_outcomes", ["batch_id"])
 
+    def compact(self, through: int) -> None:
+        """Write all partials and outcomes up to batch ``through`` as a new version, which readers switch to at once."""
+        partials = self._partials(through).groupBy("visit_date", "session", "hitNumber")
+        partials = partials.agg(*[F.max(c).alias(c) for c in _PARTIAL_COLUMNS]).hint("rebalance", "visit_date")
+        outcomes = self.current(through)
 
-def _empty_schema() -> str:
-    return (
-        "session string, fullvisitorid string, order_placed boolean, order_delivered boolean, "
-        "application_type string, address_changed boolean"
-    )
+        def write(folder: str) -> None:
+            write_table(partials, f"{folder}/partials", partition_by=["visit_date"])
+            write_table(outcomes, f"{folder}/outcomes")
+
+        self.versions.publish(write)
+
+    def current(self, through: int | None = None) -> DataFrame:
+        """The outcome table: each session's rows from the last batch that touched it, up to ``through``."""
+        touched, old = self._read("new_touched"), self._read("outcomes")
+        if touched is None:
+            return self.spark.createDataFrame([], _STORED["outcomes"]) if old is None else old
+        if through is not None:
+            touched = touched.where(F.col("batch_id") <= through)
+        latest = touched.groupBy("session").agg(F.max("batch_id").alias("batch_id"))
+        found = self._read("new_outcomes").join(latest, ["session", "batch_id"], "inner").select(*OUTCOME_COLUMNS)
+        return found if old is None else found.unionByName(old.join(latest, "session", "left_anti"))
 
 
 def run_incremental(
@@ -115,13 +153,16 @@ def run_incremental(
     days, so a long backlog is worked off in bounded batches by repeated
     runs. The days a run takes are recorded only after its outcome rows are
     written, with the run's number; a run stopped midway is redone under the
-    same number, which rewrites the same partitions. Returns the current
+    same number, which rewrites the same partitions. The latest day of the export can still
+    grow: it is taken, but recorded only once there is a later one, so each run until then
+    takes it anew, which changes nothing for rows taken before. Returns the current
     outcome table.
     """
     sessions = session_export(spark, folder)
     day = utc_date_from_timestamp("exportTime")
     done_path = f"{root.rstrip('/')}/days_done"
     done = spark.read.parquet(done_path) if path_exists(spark, done_path) else None
+    latest = sessions.agg(F.max(day)).first()[0]
     pending = sessions.select(day.alias("day")).distinct()
     if through_day is not None:
         pending = pending.where(F.col("day") <= F.lit(through_day).cast("date"))
@@ -136,14 +177,15 @@ def run_incremental(
     store = OutcomeStore(spark, root)
     if not days:
         return store.current()
-    run = 1 + (done.agg(F.max("run")).first()[0] if done is not None else 0)
+    run = 1 + (done.agg(F.max("run")).first()[0] if done is not None else 0)  # of a run that recorded no day, the same again
     # The range of export times reaches the Parquet scan; the list of days does not.
     first, after = (F.lit(str(d)).cast("timestamp_ntz") for d in (min(days), max(days) + dt.timedelta(days=1)))
     in_range = (F.col("exportTime") >= first) & (F.col("exportTime") < after)
     rows = sessions.where(in_range & day.isin(days))
     store.apply_batch(rows, run, backend_orders(spark, folder))
-    marks = spark.createDataFrame([(d, run) for d in days], "day date, run long")
-    marks.write.mode("append").parquet(done_path)
+    over = [(d, run) for d in days if d < latest]
+    if over:
+        spark.createDataFrame(over, "day date, run long").write.mode("append").parquet(done_path)
     return store.current()
 
 

@@ -215,3 +215,10 @@ def test_null_fields_can_be_kept_in_json(spark):
     df = spark.sql("SELECT 1 AS a, CAST(NULL AS string) AS b")
     assert outcome_json_rows(df, ("a", "b")).first().json == '{"a":1}'
     assert outcome_json_rows(df, ("a", "b"), ignore_null_fields=False).first().json == '{"a":1,"b":null}'
+
+
+def test_raw_pivot_keeps_rows_without_hits(spark):
+    rows = [session_row("1", [hit(1, "home")]), session_row("1", None, os_name="zOS"), session_row("2", [])]
+    found = {(r.fullvisitorid, r.hitNumber, r.application_type, r.screen) for r in pivot_hits(sessions_df(spark, rows), LOOKUP).collect()}
+    assert found == {("1", 1, "iOS", "home"), ("1", None, "zOS", None), ("2", None, "iOS", None)}
+    assert pivot_hits(sessions_df(spark, rows), WAREHOUSE).count() == 1

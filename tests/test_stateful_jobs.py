@@ -137,3 +137,55 @@ def test_incremental_backlog_in_bounded_runs(spark, data_dir, scratch_dir):
         runs += 1
     assert runs >= 3
     assert_same(table, source, session_outcomes.SESSION_OUTCOMES_INCREMENTAL_SQL)
+
+
+def test_screen_counts_of_a_stream_in_stored_order(spark, data_dir, scratch_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    target = tempfile.mkdtemp(prefix="stored-", dir=scratch_dir)
+    rows = read_table(spark, source, "session_export").coalesce(1).withColumn("at", F.monotonically_increasing_id())
+    size = rows.count() // 6 + 1
+    for part in range(6):
+        own = rows.where(F.floor(F.col("at") / size) == part).drop("at")
+        own.write.mode("append").parquet(os.path.join(target, "session_export.parquet"))
+    # The second stream publishes windows as soon as they end, so what comes within the day must be corrected.
+    for disorder, corrected in ((export_streams.DISORDER_SECONDS, False), (-export_streams.DAY_SECONDS, True)):
+        root = tempfile.mkdtemp(prefix="screens-", dir=scratch_dir)
+        export_streams.start_screen_counts(spark, target, root, disorder_s=disorder, max_files_per_trigger=1).awaitTermination()
+        assert_same(export_streams.screen_count_totals(spark, root), source, export_streams.SCREEN_COUNTS_SQL)
+        totals = spark.read.parquet(f"{root}/partials").groupBy("window_s", "screen").agg(F.sum("hits")).collect()
+        published = spark.read.parquet(f"{root}/final").select("window_s", "screen", "hits")
+        closed = published.agg(F.max("window_s")).first()[0]
+        assert any(name.startswith("batch_id=") for name in os.listdir(f"{root}/corrections")) == corrected
+        if corrected:
+            published = published.unionByName(spark.read.parquet(f"{root}/corrections").select("window_s", "screen", "hits"))
+        published = published.groupBy("window_s", "screen").agg(F.sum("hits")).collect()
+        assert len(published) > 50
+        # No window that is closed is short.
+        assert {tuple(r) for r in published} == {tuple(r) for r in totals if r.window_s <= closed}
+
+
+def test_compaction_keeps_outcomes_and_bounds_what_is_read(spark, data_dir, scratch_dir):
+    source = os.path.join(data_dir, "odd")
+    rows, orders = read_table(spark, source, "session_export"), read_table(spark, source, "backend_orders")
+    store = session_outcomes.OutcomeStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch_dir), batches_per_version=2)
+    share = F.pmod(F.xxhash64("date", "exportTime"), F.lit(7))  # rows of a session come in several batches
+    for batch in range(7):
+        store.apply_batch(rows.where(share == batch), batch, orders)
+        if batch in (3, 6):  # stopped before it was recorded, and done again
+            store.apply_batch(rows.where(share == batch), batch, orders)
+        files = store._partials(batch).select("visit_date", F.input_file_name()).distinct().groupBy("visit_date").count()
+        assert files.agg(F.max("count")).first()[0] <= 2 * 4
+    assert store.versions.current().endswith("/2")
+    assert_same(store.current(), source, session_outcomes.SESSION_OUTCOMES_INCREMENTAL_SQL)
+
+
+def test_a_day_that_still_grows_is_taken_again(spark, data_dir, scratch_dir):
+    source = os.path.join(data_dir, "odd")
+    target = tempfile.mkdtemp(prefix="growing-", dir=scratch_dir)
+    read_table(spark, source, "backend_orders").write.parquet(os.path.join(target, "backend_orders.parquet"))
+    export, root = read_table(spark, source, "session_export"), tempfile.mkdtemp(prefix="incremental-", dir=scratch_dir)
+    for noon in ("2026-04-01 12:00:00", "2026-04-01 18:00:00", None):
+        rows = export if noon is None else export.where(F.col("exportTime") < F.lit(noon).cast("timestamp_ntz"))
+        rows.write.mode("overwrite").parquet(os.path.join(target, "session_export.parquet"))
+        table = session_outcomes.run_incremental(spark, target, root)
+    assert_same(table, source, session_outcomes.SESSION_OUTCOMES_INCREMENTAL_SQL)
