@@ -33,11 +33,12 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Spaces before which a text can be cut without changing how it splits.
 SPACE = re.compile(r" (?=\S)")
-#: States, and encoded words, that each Python worker keeps.
+#: States, and encoded pieces, that each Python worker keeps.
 MAX_STATES = 150_000
-MAX_WORDS = 200_000
+MAX_PIECES = 400_000
 #: Characters, or ids, of a text that are taken at a time, so that a very long one needs little memory.
 BLOCK = 1 << 16
+BYTES = [bytes((byte,)) for byte in range(256)]
 #: Above every rank.
 NEVER = 1 << 62
 
@@ -78,8 +79,10 @@ class Transducer:
         self.ranks = ranks
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.max_states = max_states
-        self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.apart = lru_cache(1 << 16)(self._apart)
+        #: For each token and each start of a longer one, whether it is a token, and whether it is a start.
+        starts = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.parts = {part: (part in ranks, part in starts) for part in starts.union(ranks)}
+        self.apart = lru_cache(1 << 17)(self._apart)
         self.edges = lru_cache(None)(self._edges)
         self.states: dict[tuple[bytes, bytes], State] = {}
         self.reset()
@@ -150,14 +153,15 @@ class Transducer:
         return b"".join(reversed(ids))
 
     def step(self, state: State, byte: int) -> tuple[State, bytes]:
-        tail, ends = state.tail + bytes((byte,)), state.ends
-        packed, starts, last, live = self.packed, self.starts, None, []
+        tail, ends = state.tail + BYTES[byte], state.ends
+        parts, last, live = self.parts, None, []
         for k in state.live:
-            part = tail[k:]
-            if last is None and part in packed and self.apart(ends[k], part):
-                last = part
-            if part in starts:
-                live.append(k)
+            if (part := tail[k:]) in parts:
+                token, start = parts[part]
+                if token and last is None and self.apart(ends[k], part):
+                    last = part
+                if start:
+                    live.append(k)
         ends = [*ends, last]
         live.append(len(tail))
         if not live[0]:
@@ -187,36 +191,29 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Encodes texts; remembers the ids of words that follow a space."""
+    """Encodes texts; remembers the ids of the pieces that they are split into."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT) -> None:
         self.split = regex.compile(split)
         self.transducer = Transducer(ranks)
         self.older: dict[str, bytes] = {}
 
-    def words(self, words: list[str]) -> bytes:
-        return b"".join([self.transducer.encode(word.encode()) for word in words])
-
-    def __missing__(self, word: str) -> bytes:
-        if not (ids := self.older.get(word)):
-            first, *others = self.split.findall(" " + word)
-            # A word before a comma or full stop has often been met without it.
-            ids = self[first[1:]] + self.words(others) if others else self.words([first])
-        if len(word) < 100:
-            self[word] = ids
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or self.transducer.encode(piece.encode())
+        if len(piece) < 100:
+            self[piece] = ids
         return ids
 
     def blocks(self, text: str) -> Iterator[bytes]:
         """Ids of one part of the text after the other, as little-endian unsigned 32-bit integers."""
         start = 0
         while start < len(text):
-            if len(self) > MAX_WORDS:  # words still in use come back from the older ones
+            if len(self) > MAX_PIECES:  # pieces still in use come back from the older ones
                 self.older = dict(self)
                 self.clear()
             cut = SPACE.search(text, start + BLOCK)
             end = cut.start() if cut else len(text)
-            first, *words = SPACE.split(text[start:end])
-            yield self.words(self.split.findall(first)) + b"".join(map(self.__getitem__, words))
+            yield b"".join(map(self.__getitem__, self.split.findall(text[start:end])))
             start = end
 
     def encode(self, text: str) -> bytes:
