@@ -3,20 +3,20 @@
 A word seen in training is scored by the logarithm of its frequency in each
 language. For other words, the model falls back to the longest character n-grams it
 knows: if it has seen none of length 5, it tries 4, and so on. Counts come
-from labelled documents by a distributed count, and the model keeps the most frequent
-words and n-grams, so its size has a bound.
+from labelled documents by a distributed count. The model keeps the most frequent
+words and n-grams of each language, so a common language takes no room from a rare one.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeys.llm.common import checkpointed, whole_row
@@ -25,11 +25,13 @@ from journeys.llm.common import checkpointed, whole_row
 TRAINING_DOCUMENTS = 4_000
 #: Of a language that has fewer among these, so many are taken, or all.
 LANGUAGE_DOCUMENTS = 1_000
-#: Words, and n-grams of each length, that a model keeps.
-MODEL_ENTRIES = 20_000
+#: Words, and n-grams of each length, that a model keeps of each language.
+MODEL_ENTRIES = 6_000
 LONGEST = 5
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+
+#: Letters with their marks; no other signs, such as fractions or numbers in circles.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 #: Words whose scores a task remembers.
 REMEMBERED = 200_000
 
@@ -126,14 +128,11 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, entries: int =
     picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
     sample = labelled.join(F.broadcast(sizes), "lang").where(picked).select("lang", "text")
     counts = sample.mapInArrow(count_grams, "lang string, length int, gram string, n bigint")
-    by_gram = counts.groupBy("length", "gram", "lang").agg(F.sum("n").alias("n"))
+    counts = counts.groupBy("length", "gram", "lang").agg(F.sum("n").alias("n"))
+    own = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "gram")  # the sample bounds what one language has
     by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts")
-    by_gram = checkpointed(by_gram.groupBy("length", "gram").agg(by_lang, F.sum("n").alias("n")))
-    kept = [
-        row
-        for length in range(LONGEST + 1)
-        for row in by_gram.where(F.col("length") == length).orderBy(F.desc("n"), "gram").limit(entries).collect()
-    ]
+    by_gram = counts.withColumn("rank", F.row_number().over(own)).groupBy("length", "gram").agg(by_lang, F.min("rank").alias("rank"))
+    kept = by_gram.where(F.col("rank") <= entries).collect()
     languages = sorted({lang for row in kept for lang in row.counts})
     counts = np.array([[row.counts.get(lang, 0) for lang in languages] for row in kept], float).reshape(len(kept), len(languages))
     lengths = np.array([row.length for row in kept])

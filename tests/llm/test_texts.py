@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from journeys.llm import byte_bpe, html_text, language, licenses, license_texts, pseudonyms, url_rules
+from journeys.llm import byte_bpe, html_text, language, licenses, license_texts, pseudonyms, queries, url_rules
 from journeys.llm.url_rules import Rule
 
 KEY = b"only for tests"
@@ -253,3 +254,29 @@ def test_long_runs_are_learnt_to_their_end():
     batch = pa.record_batch({"lang": ["xa"], "text": ["ab" * 100 + "xyz"]})
     counted = {gram for found in language.count_grams(iter([batch])) for gram in found.column("gram").to_pylist()}
     assert {"xyz", "z>", "bxyz>"} <= counted
+
+
+def test_a_common_language_leaves_room_for_a_rare_one(spark):
+    """All words are made up, and each occurs more often in the common language than any in the rare one."""
+    common = [("xa", " ".join(f"ka{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(600)))] * 30
+    rare = [("yb", "zoru zemi")]
+    model = language.fit(spark.createDataFrame(common + rare, "lang string, text string"), entries=50)
+    assert {(0, "zoru"), (0, "zemi")} <= set(model.rows)
+    assert language.Scorer(model).predict("zoru")[0] == "yb"
+
+
+def test_only_letters_tell_a_language(spark):
+    model = language.fit(spark.createDataFrame([("xa", "\u0939\u093f\u0928 \u00bd \u2461"), ("yb", "abc")], "lang string, text string"))
+    assert language.Scorer(model).predict("\u00bd \u2461 12 _") == ("und", 0.0, 0)
+    assert (0, "\u0939\u093f\u0928") in model.rows  # a letter stays with its marks
+
+
+def test_registered_job_tells_held_out_languages(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = queries.document_languages(spark, folder).collect()
+    assert len(found) == len(docs) and {r.held_out for r in found} == {True, False}
+    assert all(r.held_out == (crc32(str(r.doc_id).encode()) % 4 == 2) for r in found)
+    unseen = [r for r in found if r.held_out and docs[r.doc_id].lang and docs[r.doc_id].text]
+    right = sum(r.lang_pred == docs[r.doc_id].lang for r in unseen)
+    assert right / len(unseen) >= 0.9
