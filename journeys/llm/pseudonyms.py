@@ -41,9 +41,9 @@ KINDS = {
     "secret": r"""(?i:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?[\w+/.=-]{8,}"""
     r"|\b(?:AKIA[0-9A-Z]{16}|gh[opsru]_\w{36}|sk-[\w-]{20,}|xox[abprs]-[\w-]{10,})\b",
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "iban": r"\b(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[a-z]{2}\d{2}[a-z0-9]{11,30})\b",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "date": r"(?<![\w./-])(?:\d{4}[/.-]\d{1,2}[/.-]\d{1,2}|\d{1,2}[/.-]\d{1,2}[/.-]\d{4})(?![\w/-]|\.\d)",
+    "date": r"(?<![\w./-])(?:\d{4}[/.-]\d{1,2}[/.-]\d{1,2}|\d{1,2}[/.-]\d{1,2}[/.-]\d{4})(?!(?!T\d\d:)[\w/-]|\.\d)",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?![\w-])",
@@ -155,22 +155,32 @@ def ip(text: str, key: bytes) -> str | None:
             return ".".join(parts)
 
 
-def date(text: str, key: bytes) -> str | None:
-    numbers, signs = re.findall(r"\d+", text), re.findall(r"\D", text)
-    if signs[0] != signs[1]:
-        return None
+def read_date(numbers: list[str]) -> tuple[int, tuple[int, ...]] | None:
+    """The day, and where its year, month and day stand; day before month where both are possible."""
     for order in ((0, 1, 2),) if len(numbers[0]) == 4 else ((2, 1, 0), (2, 0, 1)):
         try:
             day = dt.date(*(int(numbers[at]) for at in order)).toordinal()
         except ValueError:
             continue
         if FIRST_DAY <= day <= LAST_DAY:
-            new = dt.date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, b"date"))
-            parts = dict(zip(order, (new.year, new.month, new.day)))
-            return signs[0].join(f"{parts[at]:0{len(numbers[at])}d}" for at in range(3))
+            return day, order
     return None
 
 
+def date(text: str, key: bytes) -> str | None:
+    numbers, signs = re.findall(r"\d+", text), re.findall(r"\D", text)
+    if signs[0] != signs[1] or not (found := read_date(numbers)):
+        return None
+    day, order = found
+    while True:  # until it has the same digits and is read in the same order, so that no two dates get the same one
+        day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, b"date")
+        new = dt.date.fromordinal(day)
+        parts = dict(zip(order, (new.year, new.month, new.day)))
+        written = [f"{parts[at]:0{len(numbers[at])}d}" for at in range(3)]
+        if list(map(len, written)) == list(map(len, numbers)) and read_date(written) == (day, order):
+            return signs[0].join(written)
+
+
 def ssn(text: str, key: bytes) -> str | None:
     def valid(x: str) -> bool:
         return x[:3] not in ("000", "666") and x[0] != "9" and x[4:6] != "00" and x[7:] != "0000"

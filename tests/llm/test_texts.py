@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import random
+import re
 from zlib import crc32
 
 import numpy as np
@@ -280,3 +282,21 @@ def test_registered_job_tells_held_out_languages(spark, data_dir):
     unseen = [r for r in found if r.held_out and docs[r.doc_id].lang and docs[r.doc_id].text]
     right = sum(r.lang_pred == docs[r.doc_id].lang for r in unseen)
     assert right / len(unseen) >= 0.9
+
+
+@pytest.mark.parametrize("pattern", ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%-d/%-m/%Y", "%-m/%-d/%Y"])
+def test_dates_stay_apart_and_keep_their_format(pattern):
+    days = [dt.date(1990, 1, 1) + dt.timedelta(days=n) for n in range(40 * 365)]
+    texts = {day.strftime(pattern) for day in days}
+    new = {text: pseudonyms.date(text, KEY) for text in texts}
+    assert len(set(new.values())) == len(texts)
+    for text, other in new.items():
+        assert len(text) == len(other)
+        numbers = [re.findall(r"\d+", t) for t in (text, other)]
+        assert pseudonyms.read_date(numbers[0])[1] == pseudonyms.read_date(numbers[1])[1]
+
+
+def test_dates_with_a_time_and_lower_case_ibans_are_found():
+    text, spans = pseudonyms.pseudonymise_text("at 2024-01-15T10:00:00Z by de89370400440532013000, not 2024-01-15Tx", KEY)
+    assert [s["kind"] for s in spans] == ["date", "iban"]
+    assert "2024-01-15T10" not in text and "T10:00:00Z by de" in text and text.endswith("not 2024-01-15Tx")
