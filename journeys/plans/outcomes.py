@@ -35,7 +35,7 @@ from journeys.sources.tables import (
 )
 
 from journeys.plans.nested import parse_number_sql
-from journeys.plans.sessions import SESSION_KEY_SQL
+from journeys.plans.sessions import SESSION_KEY_SQL, first_requested_visitor
 
 
 def funnel_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +72,8 @@ def visitor_outcomes_lookup(spark: SparkSession, folder: str, visitor_id: str |
     request is answered. :func:`visitor_response` turns the rows into the
     JSON array the endpoint returns.
     """
-    sessions = session_export(spark, folder)
-    if visitor_id is not None:
-        mine = filter_visitor(sessions, visitor_id)
-    else:
-        first = visitor_requests(spark, folder).orderBy("request_id").limit(1).select(
-            F.col("fullvisitorid").alias("wanted")
-        )
-        mine = sessions.join(F.broadcast(first), sessions["fullvisitorid"] == first["wanted"], "left_semi")
+    wanted = first_requested_visitor(spark, folder) if visitor_id is None else visitor_id
+    mine = filter_visitor(session_export(spark, folder), wanted)
     return oc.lookup_outcomes(mine, backend_orders(spark, folder))
 
 

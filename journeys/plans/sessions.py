@@ -19,7 +19,7 @@ from journeys.functions.columns import epoch_micros, session_key, utc_date_from_
 from journeys.operators.pivot import pivot_dimensions
 from journeys.operators import sessions as ops
 from journeys.operators.sessions import filter_visitor, hit_fields
-from journeys.sources.tables import session_export
+from journeys.sources.tables import session_export, visitor_requests
 
 SESSION_KEY_SQL = "(fullvisitorid || CAST(visitStartTime AS VARCHAR))"
 SESSION_DATE_SQL = "(DATE '1970-01-01' + CAST(floor(visitStartTime / 86400) AS INTEGER))"
@@ -411,15 +411,14 @@ def visitor_sessions(spark: SparkSession, folder: str, visitor_id: str | None =
     into the Parquet scan. Without one, the job answers the earliest logged
     lookup request (lowest ``request_id``), so it runs on the given tables.
     """
-    sessions = session_export(spark, folder)
-    if visitor_id is not None:
-        return filter_visitor(sessions, visitor_id)
-    from journeys.sources.tables import visitor_requests
+    wanted = first_requested_visitor(spark, folder) if visitor_id is None else visitor_id
+    return filter_visitor(session_export(spark, folder), wanted)
 
-    first = visitor_requests(spark, folder).orderBy("request_id").limit(1).select(
-        F.col("fullvisitorid").alias("wanted")
-    )
-    return sessions.join(F.broadcast(first), sessions["fullvisitorid"] == first["wanted"], "left_semi")
+
+def first_requested_visitor(spark: SparkSession, folder: str) -> str | None:
+    """The id in the earliest logged request: one value, read first so that it can be pushed into the scan."""
+    first = visitor_requests(spark, folder).orderBy("request_id").select("fullvisitorid").first()
+    return first[0] if first else None
 
 
 VISITOR_SESSIONS_SQL = """

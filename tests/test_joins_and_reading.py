@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from journeys.functions.columns import great_circle_km
 from journeys.operators.orders import left_join_spreading_nulls
+from journeys.plans import outcomes, sessions
 from journeys.sources.tables import session_export
 
 
@@ -38,3 +39,9 @@ def test_reading_the_export_does_not_shuffle_it(spark, data_dir):
 def test_distance_to_an_infinite_coordinate_is_null(spark):
     row = spark.range(1).select(great_circle_km(F.lit(float("inf")), F.lit(1.0), F.lit(2.0), F.lit(3.0))).first()
     assert row[0] is None
+
+
+def test_lookup_without_an_id_still_filters_in_the_scan(spark, data_dir):
+    for job in (sessions.visitor_sessions, outcomes.visitor_outcomes_lookup):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "EqualTo(fullvisitorid," in plan

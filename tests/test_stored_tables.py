@@ -8,7 +8,6 @@ import tempfile
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from cases import START, hit, session_row, sessions_df
 from journeys.operators import lookup_table
