@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeys.llm.common import checkpointed
+from journeys.llm.common import checkpointed, join_frequent_apart
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
     """Connect each node's larger neighbours to the smallest node around it."""
     around = edges.union(edges.select("low", "high")).toDF("node", "other")
-    least = around.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
-    return around.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+    least = around.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    least = least.select("node", F.least("node", "least").alias("least"), "n")
+    moved = join_frequent_apart(around.where("other > node"), least, "node", 2 * size)
+    return moved.select(F.col("other").alias("high"), F.col("least").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high").where("low > least").select("low", "least")
-    return moved.union(least).toDF("high", "low").distinct()
+    least = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n"))
+    moved = join_frequent_apart(edges, least, "high", size).where("low > least").select("low", "least")
+    return moved.union(least.select("high", "least")).toDF("high", "low").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps that each keep the components (Kiveris et al., 2014)
     until every node points straight at its root, which takes a number of
     rounds logarithmic in the size of a component. Each round is checkpointed.
+    The links of a node with very many are not gathered in one task.
     """
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
@@ -39,6 +41,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == state or not now[0]:
             break
         state = now
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(_large_star(edges, now[0]), now[0]))
     roots = edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return edges.toDF("node", "root").union(roots)

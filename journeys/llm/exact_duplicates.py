@@ -13,10 +13,10 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeys.llm.common import checkpointed, whole_row
+from journeys.llm.common import checkpointed, numbered, without
 
 #: Counters in each summary, and the most digests that can count as frequent.
 COUNTERS = 1000
@@ -64,6 +64,18 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     return summaries.groupBy("digest").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("digest")
 
 
+def _settled(rows: DataFrame, counters: int) -> DataFrame:
+    """Adds to (doc_id, row_id, digest) the ``group_size`` of each digest and the row that ``stays``."""
+    size = F.count("*").alias("group_size")
+    winner = F.max_by(F.struct("doc_id", "row_id"), F.struct("doc_id", "row_id")).alias("stays")
+    frequent = F.broadcast(frequent_digests(rows, counters))
+    settled = checkpointed(rows.join(frequent, "digest").groupBy("digest").agg(size, winner))
+    others = rows.join(F.broadcast(settled), "digest", "left_anti")
+    return rows.join(F.broadcast(settled), "digest").unionByName(
+        others.join(others.groupBy("digest").agg(size, winner), "digest")
+    )
+
+
 def mark_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Per document: its text's digest, how many rows share it, which doc_id stays, and whether this row does.
 
@@ -73,15 +85,7 @@ def mark_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """
     own = F.monotonically_increasing_id().alias("row_id")
     rows = checkpointed(docs.select("doc_id", own, text_digest(F.col("text")).alias("digest")))
-    size = F.count("*").alias("group_size")
-    winner = F.max_by(F.struct("doc_id", "row_id"), F.struct("doc_id", "row_id")).alias("stays")
-    frequent = F.broadcast(frequent_digests(rows, counters))
-    settled = checkpointed(rows.join(frequent, "digest").groupBy("digest").agg(size, winner))
-    others = rows.join(F.broadcast(settled), "digest", "left_anti")
-    marked = rows.join(F.broadcast(settled), "digest").unionByName(
-        others.join(others.groupBy("digest").agg(size, winner), "digest")
-    )
-    return marked.select(
+    return _settled(rows, counters).select(
         "doc_id",
         "digest",
         "group_size",
@@ -92,12 +96,6 @@ def mark_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that stay when equal texts are reduced to one row, with all their columns."""
-    rows = docs.select(whole_row(), "doc_id", text_digest(F.col("text")).alias("digest"))
-    ids = checkpointed(rows.select("doc_id", "digest"))
-    settled = ids.join(F.broadcast(frequent_digests(ids, counters)), "digest").groupBy("digest")
-    settled = settled.agg(F.max("doc_id").alias("keep_id"), F.lit(True).alias("frequent"))
-    left = rows.join(F.broadcast(settled), "digest", "left").where(
-        F.col("frequent").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    )
-    same_text = Window.partitionBy("digest").orderBy(F.col("doc_id").desc_nulls_last())
-    return left.select("row", F.row_number().over(same_text).alias("nth")).where("nth = 1").select("row.*")
+    rows = numbered(docs, "doc_id", text_digest(F.col("text")).alias("digest"))
+    settled = _settled(rows.select("doc_id", "row_id", "digest"), counters)
+    return without(rows, settled.where("row_id <> stays.row_id"))

@@ -21,10 +21,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeys.llm.common import checkpointed, join_spread, whole_row
+from journeys.llm.common import checkpointed, join_frequent_apart, numbered, without
 from journeys.llm.components import connected_components
 
 #: Shingles hashed at a time, so that a very long text needs little memory.
@@ -155,18 +155,16 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Per distinct fingerprint of (doc_id, fingerprint), the root of its component and the component's smallest doc_id."""
-    each = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    """Per distinct ``fingerprint``, the smallest ``member`` of its component and the number ``n`` of its own members."""
+    own = prints.groupBy("fingerprint").agg(F.min("member").alias("own_first"), F.count("*").alias("n"))
+    each = checkpointed(own)
     roots = connected_components(link_fingerprints(each.select("fingerprint"), max_bits))
     linked = each.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    least = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    groups = linked.join(least, "root").select("fingerprint", "root", "least_id")
+    sizes = linked.groupBy("root").agg(F.min("own_first").alias("first"), F.count("*").alias("n"))
+    groups = join_frequent_apart(linked.select("fingerprint", "root"), sizes, "root", each.count())
     alone = F.col("root").isNull()
-    return each.join(groups, "fingerprint", "left").select(
-        "fingerprint",
-        F.coalesce("root", "fingerprint").alias("root"),
-        F.when(alone, F.col("first_id")).otherwise(F.col("least_id")).alias("component_id"),
-    )
+    first = F.when(alone, F.col("own_first")).otherwise(F.col("first")).alias("first")
+    return each.join(groups, "fingerprint", "left").select("fingerprint", first, "n")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -177,19 +175,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     like any other. A NULL doc_id is never a group's smallest unless all are NULL.
     """
     prints = checkpointed(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    groups = fingerprint_groups(prints, max_bits).drop("root")
-    return join_spread(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = checkpointed(fingerprint_groups(prints.withColumnRenamed("doc_id", "member"), max_bits))
+    found = join_frequent_apart(prints, groups, "fingerprint", prints.count())
+    return found.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The row with the smallest doc_id of each group of near duplicates, with all its columns.
 
-    Of rows that repeat that doc_id within a group, one stays.
+    Of rows that repeat that doc_id within a group, one stays. A NULL doc_id stays only where a group has no other.
     """
-    rows = docs.select(whole_row(), "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    prints = checkpointed(rows.select("doc_id", "fingerprint"))
-    groups = fingerprint_groups(prints, max_bits).drop("component_id")
-    in_group = Window.partitionBy("root").orderBy(F.col("doc_id").asc_nulls_last())
-    first = F.row_number().over(in_group).alias("nth")
-    joined = join_spread(rows, groups, "fingerprint")
-    return joined.select("row", first).where("nth = 1").select("row.*")
+    rows = numbered(docs, "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_id").alias("member")
+    firsts = fingerprint_groups(rows.select(member, "fingerprint"), max_bits).select("first.row_id").distinct()
+    return without(rows, rows.select("row_id").join(firsts, "row_id", "left_anti"))
