@@ -13,6 +13,7 @@ hold the article itself. Where a page marks its article, only lines within it ha
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 from itertools import groupby
@@ -27,15 +28,20 @@ from pyspark.sql import functions as F
 UNSEEN = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
 #: Elements that are never part of an article, though the article may be part of them.
 LEFT_OUT = frozenset("aside dialog footer form menu nav".split())
-#: Classes, ids and roles that mark the same.
-LEFT_OUT_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo"
-    " related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget"
-    " ad-banner ad-container ad-slot comment-list comment-respond comments-area cookie-banner cookie-bar cookie-consent"
-    " cookie-notice nav-links nav-menu newsletter-signup post-navigation related-articles related-posts share-buttons"
-    " social-links social-share".split()
-) | {f"{place}-{name}" for place in ("main", "page", "site", "top") for name in ("footer", "menu", "nav", "navigation")}
+#: Words that mark the same in classes, ids and roles.
+LEFT_OUT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary"
+    " consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices"
+    " popup promo promotion related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar"
+    " widget".split()
+)
+#: Words that only say where or in what shape something is, or whose it is, so that ``advert-box`` is an advert.
+PLACE_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container content form google header inner item left links list main"
+    " outer overlay page panel post posts reader right section site slot the thread top unit user wrap wrapper".split()
+)
+NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[^\W\d_]+")
+HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -78,19 +84,29 @@ class Line(NamedTuple):
         return 2 * self.linked > len(self.text)
 
 
+def tells(name: str) -> bool:
+    """Whether a class, id or role names something to leave out.
+
+    All its words must do so or be of no account: ``user-comments`` does, ``no-comments`` and ``social-history`` don't.
+    """
+    words = {word.lower() for word in NAME_WORDS.findall(name)}
+    return not words.isdisjoint(LEFT_OUT_WORDS) and words <= LEFT_OUT_WORDS | PLACE_WORDS
+
+
 def is_left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
     """Whether an element is one to leave out, by its tag or one of its names.
 
     Headings, and sections of an article, have ids made from their titles, which say nothing.
+    Nor do the names of elements within a line, whose text belongs to the sentence around it.
     """
     if tag in LEFT_OUT or tag == "header" and not in_article:
         return True
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main") or tag in INLINE:
         return False
-    names = f"{attrs.get('class') or ''} {attrs.get('role') or ''}".lower().split()
+    names = f"{attrs.get('class') or ''} {attrs.get('role') or ''}".split()
     if not (tag in HEADINGS or in_article and (tag == "section" or "section" in names)):
-        names += (attrs.get("id") or "").lower().split()
-    return any(name.replace("_", "-") in LEFT_OUT_NAMES for name in names)
+        names += (attrs.get("id") or "").split()
+    return any(map(tells, names))
 
 
 class PageLines(HTMLParser):
@@ -130,13 +146,10 @@ class PageLines(HTMLParser):
             self.open.pop()
         _, region, article, left_out, unseen, link = self.open[-1]
         names = dict(attrs)
-        unseen = unseen or tag in UNSEEN or "hidden" in names
+        unseen = unseen or tag in UNSEEN or "hidden" in names or HIDDEN_STYLE.search(names.get("style") or "") is not None
         if not unseen and is_left_out(tag, names, article is not None):
-            if tag in INLINE:
-                unseen = True
-            else:
-                self.left_out.append((tag, left_out))
-                left_out = len(self.left_out) - 1
+            self.left_out.append((tag, left_out))
+            left_out = len(self.left_out) - 1
         if tag in REGIONS and article is None:
             self.around.append(region)
             region = len(self.around) - 1

@@ -66,6 +66,28 @@ def test_ids_made_from_titles_do_not_hide_parts_of_an_article():
     assert html_text.main_text(f"<article><p>{LONG}</p>{parts}</article>") == f"{LONG.strip()}\nA\nB\nC\nD"
 
 
+def test_names_within_a_line_do_not_cut_its_sentence():
+    page = f"<article><p>{LONG}</p><p>The <span class='search'>lost</span> ark is <a class='related'>here</a>.</p></article>"
+    assert html_text.main_text(page) == f"{LONG.strip()}\nThe lost ark is here."
+
+
+@pytest.mark.parametrize(
+    "mark",
+    [
+        "class='advert-box'", "class='ad-unit'", "class='box cookie-popup'", "id='userComments'", "class='post__comments'",
+        "class='ad_slot-2'", "style='color:red; display: none'", "hidden",
+    ],
+)
+def test_adverts_notices_comments_and_hidden_text_are_left_out(mark):
+    page = f"<article><p>{LONG}</p><div {mark}><p>{LONG}</p>Buy now</div><p>The end.</p></article>"
+    assert html_text.main_text(page) == f"{LONG.strip()}\nThe end."
+
+
+@pytest.mark.parametrize("name", ["no-comments", "social-history", "notice-period", "ad-hoc", "download", "research", "main-content"])
+def test_names_that_only_contain_such_a_word_say_nothing(name):
+    assert html_text.main_text(f"<article><p>{LONG}</p><div class={name}>The end.</div></article>") == f"{LONG.strip()}\nThe end."
+
+
 @pytest.mark.parametrize(
     "blocks",
     [
