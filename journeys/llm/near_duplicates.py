@@ -6,7 +6,8 @@ within that radius, and fingerprints meet where their variants collide.
 
 A fingerprint has about 2,000 variants at radius 2. They are not shuffled one
 by one: a fingerprint is sent once to every group of variants that start with
-the same bits, and its variants with that start are expanded there. Exact
+the same bits, and its variants with that start are expanded there. Crowded
+starts are split by further bits. Exact
 copies share one fingerprint and are sent once. What a colliding group yields
 is a chain of links, not all its pairs, so a large group of copies costs no more
 than its size.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -33,6 +35,8 @@ SHINGLE_BLOCK = 1 << 16
 VARIANT_BLOCK = 1 << 21
 #: Distinct fingerprints aimed at in each group of variants.
 GROUP_SIZE = 4096
+#: A group of so many times the size aimed at is split further.
+CROWDED = 4
 
 
 def simhash(text: bytes | None, shingle_words: int) -> int:
@@ -120,6 +124,50 @@ def _spanning(pairs: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
+def _signed(bits: int) -> int:
+    """64 bits as the signed number that Spark has for them."""
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _dealt(rows: DataFrame, lead: int, more: int, radius: int) -> DataFrame:
+    """Extends the ``start`` of variants, now their first ``lead`` bits, by the next ``more`` bits.
+
+    Each (fingerprint, start) is returned with every longer start that variants within ``radius`` have.
+    """
+    below = 64 - lead - more
+    masks = [_signed(int(m) << below) for n in range(radius + 1) for m in _flips(more, n)]
+    spent = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("start")).bitwiseAND(F.lit(_signed((1 << 64) - (1 << 64 - lead)))))
+    able = F.filter(F.array(*map(F.lit, masks)).cast("array<bigint>"), lambda mask: F.bit_count(mask) + spent <= radius)
+    following = F.lit(_signed((1 << below + more) - (1 << below)))
+    longer = F.transform(
+        able, lambda mask: F.col("start").bitwiseOR(F.col("fingerprint").bitwiseXOR(mask).bitwiseAND(following))
+    )
+    return rows.select("fingerprint", F.explode(longer).alias("start"))
+
+
+def _meeting_places(prints: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint with the starts (``start``, of ``lead`` bits) of its variants, no start having very many.
+
+    Starts that get far more fingerprints than the average are extended until they don't. At
+    64 bits a start is a variant, which no more distinct fingerprints can have than there are variants of one.
+    """
+    lead = min(32, max(1, math.ceil(math.log2(max(1, prints.count()) / GROUP_SIZE + 1))))
+    most = CROWDED * GROUP_SIZE * sum(math.comb(lead, n) for n in range(radius + 1))
+    rows = _dealt(prints.select("fingerprint", F.lit(0).cast("bigint").alias("start")), 0, lead, radius)
+    places = []
+    while lead < 64:
+        sizes = checkpointed(rows.groupBy("start").agg(F.count("*").alias("n")).withColumn("crowded", F.col("n") > most))
+        total, crowded = sizes.agg(F.sum("n"), F.max("crowded")).first()
+        if not crowded:
+            break
+        split = checkpointed(join_frequent_apart(rows, sizes, "start", total))
+        places.append(split.where("NOT crowded").select("fingerprint", "start", F.lit(lead).alias("lead")))
+        more = min(8, 64 - lead)
+        rows = _dealt(split.where("crowded"), lead, more, radius)
+        lead += more
+    return reduce(DataFrame.unionByName, places, rows.withColumn("lead", F.lit(lead)))
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` bits of each other.
 
@@ -130,24 +178,19 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     radius = max_bits // 2
-    lead = min(32, max(1, math.ceil(math.log2(max(1, prints.count()) / GROUP_SIZE + 1))))
-    masks = [int(m) for n in range(radius + 1) for m in _flips(lead, n)]
 
     def meet(table: pa.Table) -> pa.Table:
-        start = table.column("start")[0].as_py()
+        lead = table.column("lead")[0].as_py()
+        start = np.uint64(table.column("start")[0].as_py() % (1 << 64))
         own = table.column("fingerprint").to_numpy().view(np.uint64)
-        spent = np.bitwise_count((own >> np.uint64(64 - lead)) ^ np.uint64(start)).astype(np.int64)
+        spent = np.bitwise_count((own ^ start) >> np.uint64(64 - lead)).astype(np.int64)
         links = [x for pairs in _meetings(own, radius - spent, 64 - lead) for x in _spanning(pairs)]
         both = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
         return pa.table({"a": both[:, 0], "b": both[:, 1]})
 
-    starts = F.transform(
-        F.array(*map(F.lit, masks)).cast("array<bigint>"),
-        lambda mask: F.shiftrightunsigned("fingerprint", 64 - lead).bitwiseXOR(mask),
-    )
     return (
-        prints.select("fingerprint", F.explode(starts).alias("start"))
-        .groupBy("start")
+        _meeting_places(prints, radius)
+        .groupBy("lead", "start")
         .applyInArrow(meet, "a bigint, b bigint")
         .distinct()
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)

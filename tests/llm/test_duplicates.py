@@ -36,7 +36,9 @@ def test_frequent_values_survive_the_summary():
     assert {"a", "b"} <= set(found) and len(found) <= 5 and found["a"] <= 40
 
 
-def test_links_connect_all_close_fingerprints(spark):
+@pytest.mark.parametrize("crowded", [4, 0.001])
+def test_links_connect_all_close_fingerprints(spark, monkeypatch, crowded):
+    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
     chance = random.Random(2)
     prints = {chance.getrandbits(64) for _ in range(300)} | {0}
     for x in list(prints)[:150]:
