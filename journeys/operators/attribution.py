@@ -64,3 +64,27 @@ def with_latest(events: DataFrame, values: DataFrame, value: str) -> DataFrame:
     hours = hours.select("fullvisitorid", "_hour", F.last(value, ignorenulls=True).over(earlier).alias("_before"))
     joined = matched.select("_event", "fullvisitorid", "_hour", "_now").join(hours, ["fullvisitorid", "_hour"])
     return joined.select("_event.*", F.coalesce("_now", "_before").alias(value))
+
+
+def with_totals(events: DataFrame, steps: DataFrame, amounts: tuple[str, ...]) -> DataFrame:
+    """``events`` with the sum of each of the ``amounts`` over the same visitor's ``steps`` at or before the event's moment.
+
+    Both have ``fullvisitorid`` and ``moment``, here in epoch microseconds. Sums are zero where there are no
+    earlier steps, as for events without a visitor.
+    """
+    hour = F.floor(F.col("moment") / (HOUR_MS * 1000)).alias("_hour")
+    steps = steps.groupBy("fullvisitorid", "moment").agg(*[F.sum(a).alias(a) for a in amounts]).select("*", hour)
+    both = events.where(F.col("fullvisitorid").isNotNull()).select(F.struct("*").alias("_event"), "fullvisitorid", "moment", hour)
+    both = both.unionByName(steps, allowMissingColumns=True)
+    # At the same moment, steps come first.
+    within = Window.partitionBy("fullvisitorid", "_hour").orderBy("moment", F.col("_event").isNotNull())
+    within = within.rowsBetween(Window.unboundedPreceding, 0)
+    matched = both.select("_event", "fullvisitorid", "_hour", *[F.sum(a).over(within).alias(a) for a in amounts])
+    earlier = Window.partitionBy("fullvisitorid").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = both.groupBy("fullvisitorid", "_hour").agg(*[F.sum(a).alias(a) for a in amounts])
+    hours = hours.select("fullvisitorid", "_hour", *[F.sum(a).over(earlier).alias(f"_before_{a}") for a in amounts])
+    joined = matched.where(F.col("_event").isNotNull()).join(hours, ["fullvisitorid", "_hour"])
+    none = F.lit(0).cast("bigint")
+    totals = [(F.coalesce(a, none) + F.coalesce(f"_before_{a}", none)).alias(a) for a in amounts]
+    unnamed = events.where(F.col("fullvisitorid").isNull()).select("*", *[none.alias(a) for a in amounts])
+    return joined.select("_event.*", *totals).unionByName(unnamed)

@@ -9,6 +9,7 @@ partitions present in its input.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,3 +77,13 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     return configured.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new table in the shared checkpoint folder and read back.
+
+    Its rows are computed once, survive the loss of executors, and have a size that Spark knows.
+    """
+    path = f"{shared_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

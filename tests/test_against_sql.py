@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from journeys.plans import nested, orders, outcomes, places, quality, sessions, visitors
+from journeys.plans import nested, orders, outcomes, places, quality, sessions, tracing, visitors
 from journeys.streaming import export_streams, session_outcomes
 from oracle import assert_same
 
-MODULES = (sessions, nested, outcomes, orders, quality, visitors, places)
+MODULES = (sessions, nested, outcomes, orders, quality, visitors, places, tracing)
 
 
 def _cases():
