@@ -16,7 +16,7 @@ than its size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import combinations
 
@@ -32,7 +32,7 @@ from journeys.llm.components import connected_components
 #: Shingles hashed at a time, so that a very long text needs little memory.
 SHINGLE_BLOCK = 1 << 16
 #: Variants held at a time where fingerprints meet.
-VARIANT_BLOCK = 1 << 21
+VARIANT_BLOCK = 1 << 19
 #: Distinct fingerprints aimed at in each group of variants.
 GROUP_SIZE = 4096
 #: A group of so many times the size aimed at is split further.
@@ -103,25 +103,29 @@ def _meetings(prints: np.ndarray, spare: np.ndarray, bits: int) -> Iterator[np.n
     order = np.argsort(variants)
     variants, owners = variants[order], owners[order]
     meet = np.flatnonzero(variants[1:] == variants[:-1])
-    pairs = np.unique(np.sort(np.column_stack((owners[meet], owners[meet + 1])), axis=1), axis=0)
-    yield prints[pairs]
+    one, other = owners[meet], owners[meet + 1]
+    pairs = np.unique(np.minimum(one, other) * len(prints) + np.maximum(one, other))
+    yield prints[np.column_stack(np.divmod(pairs, len(prints)))]
 
 
-def _spanning(pairs: np.ndarray) -> list[tuple[int, int]]:
-    """Those of the pairs that connect something not yet connected."""
-    parent: dict[int, int] = {}
+def _spanning(prints: np.ndarray, meetings: Iterable[np.ndarray]) -> np.ndarray:
+    """Those of the pairs that connect something not yet connected, so fewer than there are ``prints``.
 
-    def root(x: int) -> int:
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
-        return x
-
-    kept = []
-    for a, b in pairs.tolist():
-        if (x := root(a)) != (y := root(b)):
-            parent[x] = y
-            kept.append((a, b))
-    return kept
+    ``prints`` are sorted. Similar fingerprints meet in very many pairs, of which one block is held at a time.
+    """
+    roots = np.arange(len(prints))
+    kept = [np.empty((0, 2), np.int64)]
+    for pairs in meetings:
+        ends = np.searchsorted(prints, pairs)
+        while len(ends := ends[roots[ends[:, 0]] != roots[ends[:, 1]]]):
+            # Each root with a lower one beside it joins the first of those.
+            around = np.sort(roots[ends], axis=1)
+            higher, first = np.unique(around[:, 1], return_index=True)
+            kept.append(ends[first])
+            roots[higher] = around[first, 0]
+            while not np.array_equal(above := roots[roots], roots):
+                roots = above
+    return prints[np.concatenate(kept)]
 
 
 def _signed(bits: int) -> int:
@@ -182,11 +186,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     def meet(table: pa.Table) -> pa.Table:
         lead = table.column("lead")[0].as_py()
         start = np.uint64(table.column("start")[0].as_py() % (1 << 64))
-        own = table.column("fingerprint").to_numpy().view(np.uint64)
+        own = np.sort(table.column("fingerprint").to_numpy().view(np.uint64))
         spent = np.bitwise_count((own ^ start) >> np.uint64(64 - lead)).astype(np.int64)
-        links = [x for pairs in _meetings(own, radius - spent, 64 - lead) for x in _spanning(pairs)]
-        both = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
-        return pa.table({"a": both[:, 0], "b": both[:, 1]})
+        links = _spanning(own, _meetings(own, radius - spent, 64 - lead)).view(np.int64)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return (
         _meeting_places(prints, radius)

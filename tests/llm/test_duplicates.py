@@ -74,7 +74,10 @@ def test_small_blocks_find_the_same_meetings(monkeypatch):
     whole = {tuple(p) for pairs in near_duplicates._meetings(prints, spare, 64) for p in pairs.tolist()}
     monkeypatch.setattr(near_duplicates, "VARIANT_BLOCK", 50)
     cut = [tuple(p) for pairs in near_duplicates._meetings(prints, spare, 64) for p in pairs.tolist()]
-    assert len(near_duplicates._spanning(np.array(cut))) == len(near_duplicates._spanning(np.array(sorted(whole)))) == 5
+    assert set(cut) == whole
+    for meetings in ([np.array([pair], np.uint64) for pair in cut], [np.array(sorted(whole), np.uint64)], near_duplicates._meetings(prints, spare, 64)):
+        links = near_duplicates._spanning(prints, meetings).tolist()
+        assert len(links) == 5 and {x for p in links for x in p} == set(prints.tolist()) and {tuple(sorted(p)) for p in links} <= whole
 
 
 def test_near_duplicates_keep_the_smallest_id_of_each_group(spark):
