@@ -19,6 +19,7 @@ from journeys.functions.columns import epoch_micros, session_key, utc_date_from_
 from journeys.operators.pivot import pivot_dimensions
 from journeys.operators import sessions as ops
 from journeys.operators.sessions import filter_visitor, hit_fields
+from journeys.sources.sinks import stored
 from journeys.sources.tables import session_export, visitor_requests
 
 SESSION_KEY_SQL = "(fullvisitorid || CAST(visitStartTime AS VARCHAR))"
@@ -308,17 +309,13 @@ def high_frequency_visitors(spark: SparkSession, folder: str, min_sessions: int
     Qualifying (visitor, day) groups are found first from narrow columns (a
     distinct count, reduced on the map side). Only their export rows are then
     made distinct, by grouping on the whole row, and their hit arrays summed.
-    So the full-row deduplication touches the few heavy visitors, not the
-    whole export. AQE broadcasts the group list when its runtime size is
-    small, and otherwise splits a skewed join partition.
+    The groups are stored, so that Spark knows how few they are before it plans
+    the join and broadcasts them; otherwise it would shuffle the whole export.
     """
     sessions = session_export(spark, folder).where(session_key().isNotNull())
     day = utc_date_from_epoch_seconds("visitStartTime")
-    heavy = (
-        sessions.groupBy("fullvisitorid", day.alias("session_date"))
-        .agg(F.count_distinct(session_key()).alias("sessions"))
-        .where(F.col("sessions") >= min_sessions)
-    )
+    counted = sessions.groupBy("fullvisitorid", day.alias("session_date")).agg(F.count_distinct(session_key()).alias("sessions"))
+    heavy = stored(counted.where(F.col("sessions") >= min_sessions))
     rows = sessions.join(
         heavy.select(F.col("fullvisitorid").alias("heavy_id"), F.col("session_date").alias("heavy_date")),
         (sessions["fullvisitorid"] == F.col("heavy_id")) & (day == F.col("heavy_date")),

@@ -45,3 +45,15 @@ def test_lookup_without_an_id_still_filters_in_the_scan(spark, data_dir):
     for job in (sessions.visitor_sessions, outcomes.visitor_outcomes_lookup):
         plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert "EqualTo(fullvisitorid," in plan
+
+
+def test_only_the_rows_of_heavy_visitors_are_shuffled_whole(spark, data_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "32k")  # less than the export's narrow columns have, as with any large export
+    try:
+        plan = sessions.high_frequency_visitors(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
